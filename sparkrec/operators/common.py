@@ -1,0 +1,21 @@
+"""Small helpers shared by the operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bound under which a side is broadcast to every task.  Sides that can
+# exceed it (they grow with the data) keep a shuffle join instead.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast only after checking the side's row count.
+
+    The count is one small job; a side over the bound is returned unchanged
+    and the planner keeps a partitioned join.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
