@@ -46,13 +46,13 @@ def distinct_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """
     frames = []
     for name, df in tables.items():
-        total = df.agg(F.count(F.lit(1)).alias("rows"))
+        total = F.lit(df.count()).cast("bigint")
         for c in df.columns:
             distinct = (df.select(F.col(c).alias("v")).where(F.col("v").isNotNull()).distinct()
                         .agg(F.count(F.lit(1)).alias("distinct_values")))
-            frames.append(distinct.crossJoin(total).select(
+            frames.append(distinct.select(
                 F.lit(name).alias("table_name"), F.lit(c).alias("column_name"),
-                "distinct_values", "rows"))
+                "distinct_values", total.alias("rows")))
     return _union_all(frames)
 
 
@@ -100,10 +100,10 @@ def histogram(values: DataFrame, column: str, bins: int) -> DataFrame:
 
 def global_rating_means(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
     """Means of the catalog's average and weighted ratings and of user ratings."""
-    cat = catalog.agg(F.avg("avg_rating").alias("avg_rating_mean"),
-                      F.avg("weighted_rating").alias("weighted_rating_mean"))
-    usr = rated(ratings).agg(F.avg("rating").cast("double").alias("user_rating_mean"))
-    return cat.crossJoin(usr)
+    user_mean = rated(ratings).agg(F.avg("rating")).first()[0]
+    return catalog.agg(F.avg("avg_rating").alias("avg_rating_mean"),
+                       F.avg("weighted_rating").alias("weighted_rating_mean"),
+                       F.lit(user_mean).cast("double").alias("user_rating_mean"))
 
 
 def ratings_by_category(catalog: DataFrame, dimensions: tuple[str, ...] = ("type", "source", "rating_type")) -> DataFrame:
@@ -171,13 +171,17 @@ def profile_coverage(ratings: DataFrame, users: DataFrame) -> DataFrame:
     those rows cover.  Profiles are reduced to distinct ids first so a
     repeated profile never multiplies a rating."""
     profiled = users.select("user_id").distinct().withColumn("has_profile", F.lit(True))
-    joined = rated(ratings).select("user_id", "anime_id").join(profiled, "user_id", "left")
+    # Pre-aggregate to one row per (user, title) before the join: a user then
+    # brings at most one row per title, however many ratings it holds.
+    pairs = rated(ratings).groupBy("user_id", "anime_id").agg(F.count(F.lit(1)).alias("n"))
+    joined = pairs.join(profiled, "user_id", "left")
     return joined.agg(
-        F.count(F.lit(1)).alias("rated_rows"),
-        F.count_if(F.col("has_profile").isNull()).alias("rows_without_profile"),
-        F.count_if(F.col("has_profile")).alias("rows_with_profile"),
+        F.sum("n").alias("rated_rows"),
+        F.sum(F.when(F.col("has_profile").isNull(), F.col("n")).otherwise(0)).alias("rows_without_profile"),
+        F.sum(F.when(F.col("has_profile"), F.col("n")).otherwise(0)).alias("rows_with_profile"),
         F.count_distinct(F.when(F.col("has_profile"), F.col("anime_id"))).alias("titles_with_profile"),
-    )
+    ).select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+               for c in ("rated_rows", "rows_without_profile", "rows_with_profile", "titles_with_profile")])
 
 
 def tables_of(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> dict[str, DataFrame]:

@@ -44,6 +44,16 @@ def ratings_per_user(ratings: DataFrame) -> DataFrame:
     )
 
 
+def restrict_to_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` occurs in ``keys`` (a semi join)."""
+    return df.join(keys.select(key).distinct(), key, "left_semi")
+
+
+def without_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` does not occur in ``keys`` (an anti join)."""
+    return df.join(keys.select(key).distinct(), key, "left_anti")
+
+
 def count_by_key(ratings: DataFrame, key: str, out: str = "rated_rows") -> DataFrame:
     """Rated rows per key (repeats counted), keys with at least one rated row."""
     return rated(ratings).groupBy(key).agg(F.count(F.lit(1)).alias(out))
@@ -94,12 +104,13 @@ def active_core(ratings: DataFrame, min_user: int = 300, min_item: int = 2500) -
     """Rated rows of users with more than ``min_user`` and titles with more
     than ``min_item`` rated rows, both counted before filtering, in one pass.
 
-    Two aggregates and two semi joins; the key lists are small compared with
-    the ratings, so the planner can broadcast them.
+    Two aggregates and two semi joins.  The key lists are broadcast when a
+    count shows they are small; otherwise the semi joins shuffle, and
+    adaptive execution splits the partition of a very active user.
     """
     r = rated(ratings)
-    users = keys_by_activity(r, "user_id", above=min_user).select("user_id")
-    items = keys_by_activity(r, "anime_id", above=min_item).select("anime_id")
+    users = broadcast_if_small(keys_by_activity(r, "user_id", above=min_user).select("user_id"))
+    items = broadcast_if_small(keys_by_activity(r, "anime_id", above=min_item).select("anime_id"))
     return r.join(users, "user_id", "left_semi").join(items, "anime_id", "left_semi")
 
 

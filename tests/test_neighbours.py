@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from sparkrec.operators import neighbours as nb
 from sparkrec.operators.ratings import impute_ratings
@@ -11,11 +12,12 @@ def _cells(spark, rows):
     return spark.createDataFrame(rows, "anime_id bigint, user_id bigint, rating double")
 
 
-def test_closed_form_matches_filled_cosine(spark):
+@pytest.mark.parametrize("method,cosine", [("zero", 0.230089), ("item_avg", 0.971668), ("user_avg", 0.990847)])
+def test_closed_form_matches_filled_cosine(spark, method, cosine):
     # Item A: user 1 = 8, user 2 = 4.  Item B: user 2 = 6, user 3 = 10.
     cells = _cells(spark, [(1, 1, 8.0), (1, 2, 4.0), (2, 2, 6.0), (2, 3, 10.0)])
-    got = nb.nearest_items(cells, 10).collect()
-    assert {round(1 - r["distance"], 6) for r in got} == {0.971668}
+    got = nb.nearest_items(cells, 10, method).collect()
+    assert {round(1 - r["distance"], 6) for r in got} == {cosine}
 
 
 def _random_cells(seed=1, items=30, users=40, density=0.3):
@@ -28,18 +30,24 @@ def _random_cells(seed=1, items=30, users=40, density=0.3):
     return rows
 
 
-def _dense(rows):
+def _dense(rows, method="item_avg"):
     df = pd.DataFrame(rows, columns=["anime_id", "user_id", "rating"])
     piv = df.pivot_table(index="anime_id", columns="user_id", values="rating")
-    means = piv.mean(axis=1)
-    filled = piv.apply(lambda r: r.fillna(means[r.name]), axis=1)
+    if method == "item_avg":
+        means = piv.mean(axis=1)
+        filled = piv.apply(lambda r: r.fillna(means[r.name]), axis=1)
+    elif method == "user_avg":
+        filled = piv.fillna(piv.mean(axis=0))
+    else:
+        filled = piv.fillna(0.0)
     return filled.index.values, filled.values
 
 
-def test_nearest_items_match_dense(spark):
+@pytest.mark.parametrize("method", ["item_avg", "user_avg", "zero"])
+def test_nearest_items_match_dense(spark, method):
     rows = _random_cells()
-    ids, x = _dense(rows)
-    got = nb.nearest_items(_cells(spark, rows), 10).toPandas()
+    ids, x = _dense(rows, method)
+    got = nb.nearest_items(_cells(spark, rows), 10, method).toPandas()
     n = np.linalg.norm(x, axis=1)
     d = 1 - x @ x.T / np.outer(n, n)
     for i, a in enumerate(ids):
