@@ -36,29 +36,32 @@ def assign_folds(rows: DataFrame, k: int = 3, seed: int = 0,
 BUCKET_BITS = 20
 
 
-def first_k_per_group(df: DataFrame, group: str, order_hash: str, tie: str, k: str) -> DataFrame:
-    """Flag the ``k`` rows of each group with the smallest ``(order_hash, tie)``.
-
-    ``k`` is a per-row column, constant within a group, and may be as large as
-    the group.  Instead of sorting a whole group in one task, rows are counted
-    per (group, hash bucket); a running sum over those counts (at most
-    ``2**BUCKET_BITS`` per group) shows which buckets lie entirely inside or
-    outside the first ``k``.  Only the one boundary bucket of each group is
-    ranked row by row.  Adds boolean column ``chosen``.
+def first_k_per_group(df: DataFrame, group: str, order_hash: str, tie: str, take) -> DataFrame:
+    """Flag the first rows of each group in ``(order_hash, tie)`` order.
+
+    ``take`` maps a group's row count (a column named ``__n``) to how many of
+    its rows to choose, and may choose up to the whole group.  Instead of
+    sorting a whole group in one task, rows are counted per (group, hash
+    bucket); running and total sums over those counts (at most
+    ``2**BUCKET_BITS`` rows per group) give the group size and the rows before
+    each bucket, and a row is chosen when its rank inside its bucket is within
+    what the group still needs.  The ranking window is partitioned by
+    (group, bucket), the keys of the join before it, so it adds a sort but no
+    shuffle.  Adds boolean column ``chosen``.
     """
     bucket = F.shiftright(F.col(order_hash), 64 - BUCKET_BITS)
     with_bucket = df.withColumn("__bucket", bucket)
     counts = with_bucket.groupBy(group, "__bucket").agg(F.count(F.lit(1)).alias("__cnt"))
-    running = Window.partitionBy(group).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, 0)
-    counts = counts.withColumn("__before", F.sum("__cnt").over(running) - F.col("__cnt"))
-    joined = with_bucket.join(counts, [group, "__bucket"])
-    need = F.col(k) - F.col("__before")
-    whole = joined.where((need <= 0) | (need >= F.col("__cnt"))) \
-        .withColumn("chosen", need > 0)
-    boundary = joined.where((need > 0) & (need < F.col("__cnt")))
+    per_group = Window.partitionBy(group)
+    running = per_group.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, 0)
+    before = (counts.withColumn("__n", F.sum("__cnt").over(per_group))
+              .select(group, "__bucket",
+                      (F.sum("__cnt").over(running) - F.col("__cnt")).alias("__before"),
+                      take.cast("long").alias("__k")))
+    joined = with_bucket.join(before, [group, "__bucket"])
     w = Window.partitionBy(group, "__bucket").orderBy(F.col(order_hash), F.col(tie))
-    boundary = boundary.withColumn("chosen", F.row_number().over(w) <= need)
-    return whole.unionByName(boundary).drop("__bucket", "__cnt", "__before")
+    chosen = F.row_number().over(w) <= F.col("__k") - F.col("__before")
+    return joined.withColumn("chosen", chosen).drop("__bucket", "__before", "__k")
 
 
 def stratified_holdout(cells: DataFrame, min_cells: int = 50, test_fraction: float = 0.2,
@@ -67,12 +70,9 @@ def stratified_holdout(cells: DataFrame, min_cells: int = 50, test_fraction: flo
     ``round(test_fraction * n)`` of their ``n`` cells to ``test``; everything
     else is ``train``.  Which cells is decided by a seeded hash order.
     """
-    per_user = cells.groupBy("user_id").agg(F.count(F.lit(1)).alias("__n"))
     take = F.when(F.col("__n") > min_cells, F.round(F.col("__n") * test_fraction)).otherwise(0)
-    ranked = (cells.join(per_user, "user_id")
-              .withColumn("__k", take.cast("long"))
-              .withColumn("__h", pair_hash(seed, "user_id", "anime_id")))
-    chosen = first_k_per_group(ranked, "user_id", "__h", "anime_id", "__k")
+    hashed = cells.withColumn("__h", pair_hash(seed, "user_id", "anime_id"))
+    chosen = first_k_per_group(hashed, "user_id", "__h", "anime_id", take)
     return chosen.select("user_id", "anime_id", "rating",
                          F.when(F.col("chosen"), "test").otherwise("train").alias("split"))
 

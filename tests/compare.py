@@ -1,4 +1,9 @@
-"""Compare a Spark result with reference SQL run in DuckDB over the same tables."""
+"""Compare a Spark result with reference SQL run in DuckDB over the same tables.
+
+Rows are matched after sorting on a coarsely rounded key; numbers then must
+agree to a relative and absolute tolerance of 1e-9, because the two engines
+add floating-point values in different orders.
+"""
 
 import math
 
@@ -14,31 +19,37 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, places):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, places)
-    if hasattr(v, "item"):
-        return v.item()
-    return v
+def _plain(v):
+    return v.item() if hasattr(v, "item") else v
+
+
+def _sort_key(row):
+    return repr(tuple(round(v, 4) if isinstance(v, float) and not math.isnan(v) else v for v in row))
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
-def rows_of_spark(df, places=6):
+def rows_of_spark(df):
     cols = df.columns
-    return cols, sorted((tuple(_norm(r[c], places) for c in cols) for r in df.collect()), key=repr)
+    return cols, sorted((tuple(_plain(r[c]) for c in cols) for r in df.collect()), key=_sort_key)
 
 
-def rows_of_sql(con, sql, places=6):
+def rows_of_sql(con, sql):
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
-    return cols, sorted((tuple(_norm(v, places) for v in row) for row in cur.fetchall()), key=repr)
+    return cols, sorted((tuple(_plain(v) for v in row) for row in cur.fetchall()), key=_sort_key)
 
 
-def assert_same(df, con, sql, places=6):
-    scols, srows = rows_of_spark(df, places)
-    dcols, drows = rows_of_sql(con, sql, places)
+def assert_same(df, con, sql):
+    scols, srows = rows_of_spark(df)
+    dcols, drows = rows_of_sql(con, sql)
     assert scols == dcols, (scols, dcols)
     assert len(srows) == len(drows), (len(srows), len(drows))
     for a, b in zip(srows, drows):
-        assert a == b, (a, b)
+        assert len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b)), (a, b)

@@ -55,12 +55,13 @@ def test_stratified_holdout_takes_exact_counts(spark):
 
 def test_first_k_matches_a_sort(spark):
     df = spark.range(3000).select((F.col("id") % 3).alias("g"), F.xxhash64("id").alias("h"),
-                                  F.col("id").alias("t"), (F.col("id") % 3 * 100 + 50).alias("k"))
-    got = {(r["g"], r["t"]) for r in sp.first_k_per_group(df, "g", "h", "t", "k").where("chosen").collect()}
+                                  F.col("id").alias("t"))
+    take = F.col("__n") / 10 + 1
+    got = {(r["g"], r["t"]) for r in sp.first_k_per_group(df, "g", "h", "t", take).where("chosen").collect()}
     pdf = df.toPandas().sort_values(["g", "h", "t"])
     exp = set()
     for g, part in pdf.groupby("g"):
-        exp |= {(g, t) for t in part["t"].head(int(part["k"].iloc[0]))}
+        exp |= {(g, t) for t in part["t"].head(len(part) // 10 + 1)}
     assert got == exp
 
 
