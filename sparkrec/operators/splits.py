@@ -36,7 +36,7 @@ def assign_folds(rows: DataFrame, k: int = 3, seed: int = 0,
 BUCKET_BITS = 20
 
 
-def first_k_per_group(df: DataFrame, group: str, order_hash: str, tie: str, take) -> DataFrame:
+def first_k_per_group(df: DataFrame, group: str, order_hash: str, tie: str | list[str], take) -> DataFrame:
     """Flag the first rows of each group in ``(order_hash, tie)`` order.
 
     ``take`` maps a group's row count (a column named ``__n``) to how many of
@@ -59,7 +59,8 @@ def first_k_per_group(df: DataFrame, group: str, order_hash: str, tie: str, take
                       (F.sum("__cnt").over(running) - F.col("__cnt")).alias("__before"),
                       take.cast("long").alias("__k")))
     joined = with_bucket.join(before, [group, "__bucket"])
-    w = Window.partitionBy(group, "__bucket").orderBy(F.col(order_hash), F.col(tie))
+    ties = [tie] if isinstance(tie, str) else list(tie)
+    w = Window.partitionBy(group, "__bucket").orderBy(F.col(order_hash), *[F.col(t) for t in ties])
     chosen = F.row_number().over(w) <= F.col("__k") - F.col("__before")
     return joined.withColumn("chosen", chosen).drop("__bucket", "__before", "__k")
 
@@ -80,6 +81,8 @@ def stratified_holdout(cells: DataFrame, min_cells: int = 50, test_fraction: flo
 def sample_rows(df: DataFrame, n: int, seed: int = 0,
                 keys: tuple[str, ...] = ("user_id", "anime_id")) -> DataFrame:
     """A seeded sample of exactly ``min(n, rows)`` rows: the ``n`` smallest by
-    key hash.  The limit is a top-k, so each task keeps at most ``n`` rows."""
-    h = pair_hash(seed + 104729, *keys)
-    return df.orderBy(h, *[F.col(c) for c in keys]).limit(n)
+    key hash (ties by key).  The whole table is one group of the bucketed
+    selection, so no task ever holds more than one hash bucket of rows."""
+    hashed = df.withColumn("__h", pair_hash(seed + 104729, *keys)).withColumn("__g", F.lit(0))
+    chosen = first_k_per_group(hashed, "__g", "__h", list(keys), F.least(F.col("__n"), F.lit(n)))
+    return chosen.where("chosen").drop("chosen", "__h", "__g")
