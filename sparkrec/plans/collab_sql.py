@@ -42,3 +42,11 @@ picks AS (
 SELECT p.user_id, CAST(p.rank AS INTEGER) AS rank, p.anime_id, p.score, c.name, c.title_english, c.type
 FROM picks p LEFT JOIN catalog c USING (anime_id) WHERE p.rank <= 50
 """
+
+RECOMMENDATION_FILES_SQL = f"""
+WITH cells AS ({CELLS}),
+picks AS (
+  SELECT user_id, anime_id, rating AS score,
+    row_number() OVER (PARTITION BY user_id ORDER BY rating DESC, anime_id) AS rank FROM cells)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, anime_id, score FROM picks WHERE rank <= 50
+"""
