@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the catalog jobs.
+"""Equivalent SQL (DuckDB dialect) for the catalog jobs.
 
 Each constant states in plain SQL what the matching job returns, over views
 named after the raw tables.  The tests run them in DuckDB and compare results

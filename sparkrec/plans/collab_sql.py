@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the collaborative list jobs."""
+"""Equivalent SQL (DuckDB dialect) for the collaborative list jobs."""
 
 from sparkrec.plans.catalog_sql import CATALOG_SQL
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the content-feature and similarity jobs,
+"""Equivalent SQL (DuckDB dialect) for the content-feature and similarity jobs,
 and for the core neighbour job, over views named after the raw tables."""
 
 from sparkrec.plans.catalog_sql import CATALOG_SQL

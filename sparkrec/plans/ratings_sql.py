@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ratings and profiling jobs, over
+"""Equivalent SQL (DuckDB dialect) for the ratings and profiling jobs, over
 views named after the raw tables."""
 
 from sparkrec.plans.catalog_sql import CATALOG_SQL

@@ -55,46 +55,50 @@ def classify_titles(df: DataFrame) -> DataFrame:
             .withColumn("outcome", F.when(F.col("reason").isNotNull(), QUARANTINED).otherwise(WRITTEN)))
 
 
-def classify_keyed(df: DataFrame, key: str) -> DataFrame:
-    """Quarantine null keys; of exact repeats keep one row, drop the rest."""
-    cols = df.columns
-    numbered = df.withColumn("__copy", F.row_number().over(
-        Window.partitionBy(*[F.col(c) for c in cols]).orderBy(F.lit(1))))
-    reason = F.when(F.col(key).isNull(), "null " + key)
-    return (numbered.withColumn("reason", reason)
-            .withColumn("outcome", F.when(F.col("reason").isNotNull(), QUARANTINED)
-                        .when(F.col("__copy") > 1, DROPPED).otherwise(WRITTEN))
-            .drop("__copy"))
-
-
 def classify(name: str, df: DataFrame) -> DataFrame:
+    """Row-by-row classification of the ratings or the title table."""
     if name == "anime_ratings":
         return classify_ratings(df)
     if name == "anime":
         return classify_titles(df)
-    return classify_keyed(df, KEYS[name])
+    raise ValueError(f"{name} is validated by deduplication, not row by row")
+
+
+def _quarantine_rows(rows: DataFrame, name: str, columns: list[str]) -> DataFrame:
+    return rows.select(F.lit(name).alias("table_name"), "reason",
+                       F.to_json(F.struct(*[F.col(c) for c in columns])).alias("row"))
 
 
 def ingest_table(spark: SparkSession, data_dir: str, name: str, run_id: str) -> DataFrame:
     """Validate one raw table; publish its clean rows and quarantined rows.
 
-    Returns one row of counts.  The classified rows are persisted so both
-    outputs come from one scan of the input.
+    Returns one row of counts.  Ratings and titles are classified row by row
+    (persisted, so both outputs come from one scan).  Metadata and profiles
+    are deduplicated with ``dropDuplicates``, an aggregate that collapses
+    copies on the map side, and null keys are filtered out without a shuffle.
     """
     raw = read_table(spark, data_dir, name)
     columns = raw.columns
-    classified = classify(name, raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean = storage.publish(classified.where(F.col("outcome") == WRITTEN).select(*columns),
+    if name in ("anime_ratings", "anime"):
+        classified = classify(name, raw).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            clean = storage.publish(classified.where(F.col("outcome") == WRITTEN).select(*columns),
+                                    f"clean/{name}", run_id=run_id)
+            quarantine = storage.publish(
+                _quarantine_rows(classified.where(F.col("outcome") == QUARANTINED), name, columns),
+                f"quarantine/{name}", run_id=run_id)
+            read = classified.count()
+        finally:
+            classified.unpersist()
+    else:
+        key = KEYS[name]
+        clean = storage.publish(raw.where(F.col(key).isNotNull()).dropDuplicates(),
                                 f"clean/{name}", run_id=run_id)
         quarantine = storage.publish(
-            classified.where(F.col("outcome") == QUARANTINED)
-            .select(F.lit(name).alias("table_name"), "reason",
-                    F.to_json(F.struct(*[F.col(c) for c in columns])).alias("row")),
+            _quarantine_rows(raw.where(F.col(key).isNull()).withColumn("reason", F.lit("null " + key)),
+                             name, columns),
             f"quarantine/{name}", run_id=run_id)
-        read = classified.count()
-    finally:
-        classified.unpersist()
+        read = raw.count()
     written, quarantined = clean.count(), quarantine.count()
     return spark.createDataFrame(
         [(name, read, written, read - written - quarantined, quarantined)],

@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run in DuckDB over the same tables.
+"""Compare a Spark result with equivalent SQL run in DuckDB over the same tables.
 
 Rows are matched after sorting on a coarsely rounded key; numbers then must
 agree to a relative and absolute tolerance of 1e-9, because the two engines
@@ -46,7 +46,18 @@ def rows_of_sql(con, sql):
     return cols, sorted((tuple(_plain(v) for v in row) for row in cur.fetchall()), key=_sort_key)
 
 
+SPARK_OF_DUCK = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
+                 "BOOLEAN": "boolean", "FLOAT": "float", "DATE": "date"}
+
+
+def assert_same_types(df, con, sql):
+    cur = con.execute(f"DESCRIBE {sql}")
+    duck_types = [SPARK_OF_DUCK.get(r[1], r[1]) for r in cur.fetchall()]
+    assert [t for _, t in df.dtypes] == duck_types, (df.dtypes, duck_types)
+
+
 def assert_same(df, con, sql):
+    assert_same_types(df, con, sql)
     scols, srows = rows_of_spark(df)
     dcols, drows = rows_of_sql(con, sql)
     assert scols == dcols, (scols, dcols)

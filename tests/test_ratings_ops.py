@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sparkrec.operators import approx as ap
 from sparkrec.operators import ratings as rt
-from sparkrec.sources.ingest import classify_ratings, classify_titles, classify_keyed
+from sparkrec.sources.ingest import classify_ratings, classify_titles
 
 SCHEMA = "user_id bigint, anime_id bigint, rating int"
 
@@ -76,6 +76,15 @@ def test_ingest_rules(spark):
     titles = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (None, "c")], "anime_id bigint, name string")
     t = {(r["anime_id"], r["outcome"]) for r in classify_titles(titles).collect()}
     assert t == {(1, "written"), (2, "quarantined"), (None, "quarantined")}
-    users = spark.createDataFrame([(1, "a"), (1, "a"), (None, "b")], "user_id bigint, username string")
-    u = sorted((r["user_id"] or 0, r["outcome"]) for r in classify_keyed(users, "user_id").collect())
-    assert u == [(0, "quarantined"), (1, "dropped"), (1, "written")]
+
+
+def test_ingest_counts_balance(spark, odd):
+    from sparkrec.sources.ingest import ingest_raw_tables
+    rows = {r["table_name"]: r for r in ingest_raw_tables(spark, odd).collect()}
+    for r in rows.values():
+        assert r["rows_read"] == r["rows_written"] + r["rows_dropped"] + r["rows_quarantined"]
+    import pyarrow.parquet as pq
+    meta = pq.read_table(f"{odd}/user_meta.parquet").to_pandas()
+    assert rows["user_meta"]["rows_written"] == len(meta[meta.user_id.notna()].drop_duplicates())
+    ratings = pq.read_table(f"{odd}/anime_ratings.parquet").to_pandas()
+    assert rows["anime_ratings"]["rows_dropped"] == int((ratings.rating == -1).sum())
