@@ -46,18 +46,20 @@ def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
 def distinct_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Exact number of distinct non-null values of every column.
 
-    Each column is counted by its own grouped aggregate, so each scan reads
-    one Parquet column and the shuffle carries only distinct values per task.
+    One aggregate per table: Spark expands each row once per column and
+    combines the (column, value) pairs on the map side, so the table is
+    scanned once and the shuffle carries distinct values only; ``stack``
+    then turns the wide result into one row per column.
     """
     frames = []
     for name, df in tables.items():
-        total = F.lit(df.count()).cast("bigint")
-        for c in df.columns:
-            distinct = (df.select(F.col(c).alias("v")).where(F.col("v").isNotNull()).distinct()
-                        .agg(F.count(F.lit(1)).alias("distinct_values")))
-            frames.append(distinct.select(
-                F.lit(name).alias("table_name"), F.lit(c).alias("column_name"),
-                "distinct_values", total.alias("rows")))
+        cols = df.columns
+        wide = df.agg(F.count(F.lit(1)).alias("__rows"),
+                      *[F.count_distinct(F.col(c)).alias(f"d{i}") for i, c in enumerate(cols)])
+        pairs = ", ".join(f"'{c}', d{i}" for i, c in enumerate(cols))
+        long = wide.selectExpr("__rows", f"stack({len(cols)}, {pairs}) AS (column_name, distinct_values)")
+        frames.append(long.select(F.lit(name).alias("table_name"), "column_name",
+                                  F.col("distinct_values").cast("bigint"), F.col("__rows").alias("rows")))
     return _union_all(frames)
 
 

@@ -70,12 +70,18 @@ def stratified_holdout(cells: DataFrame, min_cells: int = 50, test_fraction: flo
     """Users with more than ``min_cells`` cells give exactly
     ``round(test_fraction * n)`` of their ``n`` cells to ``test``; everything
     else is ``train``.  Which cells is decided by a seeded hash order.
+
+    ``cells`` holds one row per (user, title), so a user has at most as many
+    rows as the catalog has titles, however many raw ratings it holds; a
+    per-user window over cells is therefore bounded and needs one shuffle.
     """
-    take = F.when(F.col("__n") > min_cells, F.round(F.col("__n") * test_fraction)).otherwise(0)
-    hashed = cells.withColumn("__h", pair_hash(seed, "user_id", "anime_id"))
-    chosen = first_k_per_group(hashed, "user_id", "__h", "anime_id", take)
-    return chosen.select("user_id", "anime_id", "rating",
-                         F.when(F.col("chosen"), "test").otherwise("train").alias("split"))
+    per_user = Window.partitionBy("user_id")
+    ordered = per_user.orderBy(pair_hash(seed, "user_id", "anime_id"), F.col("anime_id"))
+    n = F.count(F.lit(1)).over(per_user)
+    take = F.when(n > min_cells, F.round(n * test_fraction)).otherwise(0)
+    chosen = F.row_number().over(ordered) <= take
+    return cells.select("user_id", "anime_id", "rating",
+                        F.when(chosen, "test").otherwise("train").alias("split"))
 
 
 def sample_rows(df: DataFrame, n: int, seed: int = 0,
