@@ -48,19 +48,23 @@ def label_flags(catalog: DataFrame, labels: DataFrame) -> DataFrame:
             .dropDuplicates(["anime_id", "feature"]))
 
 
-def content_features(catalog: DataFrame) -> DataFrame:
+def content_features(catalog: DataFrame, rating_weight: float = 1.0) -> DataFrame:
     """Indicators, ``genre:`` token counts and the raw weighted rating, for
-    titles that have a weighted rating."""
+    titles that have a weighted rating.
+
+    The unscaled weighted rating (around 6 to 9) outweighs the 0/1 features
+    in a cosine; ``rating_weight`` scales that one feature (1.0 keeps it raw).
+    """
     rated_titles = catalog.where(F.col("weighted_rating").isNotNull())
     tokens = genre_token_counts(rated_titles).select(
         "anime_id", F.concat(F.lit("genre:"), "token").alias("feature"),
         F.col("count").cast("double").alias("value"))
     score = rated_titles.select("anime_id", F.lit("weighted_rating").alias("feature"),
-                                F.col("weighted_rating").alias("value"))
+                                (F.col("weighted_rating") * F.lit(float(rating_weight))).alias("value"))
     return reduce(DataFrame.unionByName, [category_indicators(rated_titles), tokens, score])
 
 
-def advanced_features(catalog: DataFrame, labels: DataFrame) -> DataFrame:
+def advanced_features(catalog: DataFrame, labels: DataFrame, rating_weight: float = 1.0) -> DataFrame:
     """Content features plus flags for the listed studios and producers."""
     rated_titles = catalog.where(F.col("weighted_rating").isNotNull())
-    return content_features(catalog).unionByName(label_flags(rated_titles, labels))
+    return content_features(catalog, rating_weight).unionByName(label_flags(rated_titles, labels))

@@ -59,3 +59,23 @@ def test_search_bad_media_type_is_an_error(spark):
     assert search_titles(df, "season", "tv").count() == 1
     assert search_titles(df, "season", "movie").count() == 0
     assert search_titles(df, "season", "both").count() == 1
+
+
+def test_search_literal_mode_and_null_titles(spark):
+    df = spark.createDataFrame([(1, "Kara R2.5", None, "TV", "NA"), (2, "Kara R245", "Kara R2.5", "OVA", "NA"),
+                                (3, None, None, "TV", "NA")],
+                               "anime_id bigint, name string, title_english string, type string, image_url string")
+    regex = {r["anime_id"] for r in search_titles(df, "r2.5", "tv").collect()}
+    literal = {r["anime_id"] for r in search_titles(df, "r2.5", "tv", literal=True).collect()}
+    assert regex == {1, 2} and literal == {1, 2}
+    assert {r["anime_id"] for r in search_titles(df, "r2.", "tv", literal=True).collect()} == {1, 2}
+    assert {r["anime_id"] for r in search_titles(df, "r24", "tv").collect()} == {2}
+
+
+def test_rating_weight_scales_one_feature(spark):
+    from sparkrec.operators.features import content_features
+    cat = spark.createDataFrame([(1, "TV", "Manga", "G", "Action", 8.0)],
+                                "anime_id bigint, type string, source string, rating_type string, genre string, "
+                                "weighted_rating double")
+    got = {r["feature"]: r["value"] for r in content_features(cat, rating_weight=0.5).collect()}
+    assert got["weighted_rating"] == 4.0 and got["type=TV"] == 1.0 and got["genre:action"] == 1.0
