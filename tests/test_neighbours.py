@@ -74,3 +74,12 @@ def test_impute_fills_full_product(spark):
     assert got[(1, 3)] == (6.0, True) and got[(2, 1)] == (8.0, True) and got[(1, 1)] == (8.0, False)
     zero = {(r["anime_id"], r["user_id"]): r["value"] for r in impute_ratings(cells, "zero").collect()}
     assert zero[(1, 3)] == 0.0
+
+
+def test_distributed_svd_matches_gram_path(spark, monkeypatch):
+    rows = _random_cells(seed=3, items=40, users=60)
+    cells = _cells(spark, rows)
+    local = nb.svd_embeddings(cells, 5).toPandas().set_index("anime_id").sort_index()
+    monkeypatch.setattr(nb, "LOCAL_GRAM_TITLES", 0)
+    dist = nb.svd_embeddings(cells, 5).toPandas().set_index("anime_id").sort_index()
+    assert np.allclose(np.vstack(local.embedding.values), np.vstack(dist.embedding.values), atol=1e-6)
