@@ -19,6 +19,9 @@ def get_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               # Let Spark remove checkpoint files of this application once
+               # nothing refers to them any more.
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.ui.enabled", "false"))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
