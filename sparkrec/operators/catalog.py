@@ -87,7 +87,15 @@ def build_catalog(anime: DataFrame, anime_meta: DataFrame, ratings: DataFrame) -
         "status", "aired", "duration", "opening_theme", "ending_theme", "rank", "popularity",
         "favorites", "num_ratings",
     )
-    return weighted_rating(cleaned, "members", "avg_rating").select(*CATALOG_COLUMNS)
+    # The catalog has exactly one row per title, so the shrinkage constants
+    # come from the title table alone, without touching the ratings.
+    m, c = shrinkage_constants(titles, "members", "avg_rating")
+    if m is None or c is None:
+        score = F.lit(None).cast("double")
+    else:
+        score = weighted_score(F.col("members").cast("double"), F.col("avg_rating"),
+                               F.lit(float(m)), F.lit(float(c)))
+    return cleaned.withColumn("weighted_rating", score).select(*CATALOG_COLUMNS)
 
 
 def title_lookup(catalog: DataFrame) -> DataFrame:
