@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from sparkrec.sources.tables import write_csv
+
 ITEMS_PER_USER = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("rank", T.IntegerType()),
     T.StructField("anime_id", T.LongType()), T.StructField("score", T.DoubleType())])
@@ -22,11 +24,10 @@ USERS_PER_ITEM = T.StructType([
 
 def write_lists(lists: DataFrame, path: str, fmt: str = "csv") -> None:
     """Write a flat list table; the write is distributed, nothing is collected."""
-    writer = lists.write.mode("errorifexists")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        write_csv(lists, path)
     elif fmt == "parquet":
-        writer.parquet(path)
+        lists.write.mode("errorifexists").parquet(path)
     else:
         raise ValueError("fmt must be csv or parquet")
 

@@ -111,10 +111,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
         return (spark.read.schema(schema)
                 .option("header", True).option("quote", '"').option("escape", '"')
                 .option("multiLine", True).option("mode", "PERMISSIVE")
+                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                 .csv(path))
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a table as CSV that :func:`read_table` reads back unchanged:
+    header, doubled quotes, and text kept exactly (no trimmed spaces)."""
+    (df.write.mode("errorifexists").option("header", True).option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
+
+
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "anime_ratings")
 
