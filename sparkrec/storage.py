@@ -1,10 +1,9 @@
 """Where jobs put the tables they publish, and how lineage is cut.
 
-Jobs write their outputs below one shared root folder.  The root is, in order:
-the session setting ``sparkrec.output.dir``; a folder next to the cluster's
-checkpoint folder (``spark.checkpoint.dir``); the session's warehouse folder.
-On a cluster all three name shared storage, so any executor can read what
-another wrote.
+Jobs write their outputs below one shared root folder: the session setting
+``sparkrec.output.dir``, else a folder in ``spark.checkpoint.dir``.  On a
+cluster one of them must be set, so any executor can read what another wrote;
+a session whose tasks all run on one machine may use its warehouse folder.
 
 Every write goes to a new ``run=<id>`` folder and is then recorded in a
 ``_commits`` table.  Readers take the newest committed run.  A rerun therefore
@@ -28,32 +27,34 @@ def _conf(spark: SparkSession, key: str) -> str | None:
     return value or None
 
 
+def _shared_folder(spark: SparkSession) -> str:
+    """``spark.checkpoint.dir``; where all tasks run on this machine, a folder in the warehouse will do."""
+    configured = _conf(spark, "spark.checkpoint.dir")
+    if configured:
+        return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return _conf(spark, "spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint folder, registering it with the context if needed.
+    """Return the checkpoint folder, registering it with the context if needed."""
+    context = spark.sparkContext._jsc.sc()
+    if not context.getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(_shared_folder(spark))
+    return context.getCheckpointDir().get()
 
-    Uses the context's folder, else ``spark.checkpoint.dir``, else a folder in
-    the warehouse.
-    """
-    sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
-    configured = _conf(spark, "spark.checkpoint.dir")
-    if configured is None:
-        configured = _conf(spark, "spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-    sc.setCheckpointDir(configured)
-    return sc._jsc.sc().getCheckpointDir().get()
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared checkpoint folder, with its lineage cut."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def output_root(spark: SparkSession) -> str:
     """Root folder for published tables."""
     configured = _conf(spark, OUTPUT_DIR_KEY)
-    if configured:
-        return configured.rstrip("/")
-    cp = _conf(spark, "spark.checkpoint.dir")
-    if cp:
-        return cp.rstrip("/") + "/sparkrec-output"
-    return _conf(spark, "spark.sql.warehouse.dir").rstrip("/") + "/sparkrec-output"
+    return configured.rstrip("/") if configured else _shared_folder(spark) + "/sparkrec-output"
 
 
 def new_run_id() -> str:
