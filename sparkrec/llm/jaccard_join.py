@@ -25,7 +25,7 @@ from sparkrec.llm.shingles import blocks, shingle_sets
 from sparkrec.llm.staging import staged
 
 #: Counters of the table that tells frequent shingles from rare ones. It only orders shingles, so its size never changes a result.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 22
 #: Members of a group, on average.
 GROUP_SIZE = 32
 
@@ -65,21 +65,23 @@ def _signatures(width: int) -> Callable:
     return run
 
 
-def _frequencies(docs: DataFrame, width: int) -> np.ndarray:
-    """How often shingles occur, over all documents, in a table of fixed size indexed by their low bits."""
+def _ranks(docs: DataFrame, width: int) -> np.ndarray:
+    """How frequent shingles are over all documents, on a logarithmic scale, in a table of fixed size indexed by their low bits."""
     def count(batches):
-        table = np.zeros(COUNTERS, np.float32)
+        table = np.zeros(COUNTERS, np.uint32)
         for _, shingles in _sets(batches, width):
-            np.add.at(table, (shingles & np.uint64(COUNTERS - 1)).astype(np.int64), np.float32(1))
-        yield pa.RecordBatch.from_arrays([pa.array([table.tobytes()], pa.binary())], ["counts"])
+            np.add.at(table, (shingles & np.uint64(COUNTERS - 1)).astype(np.int64), np.uint32(1))
+        yield pa.RecordBatch.from_arrays([pa.array([np.minimum(table, 255).astype(np.uint8).tobytes()], pa.binary())], ["counts"])
 
-    empty = np.zeros(COUNTERS, np.float32)
-    return (docs.mapInArrow(count, "counts binary").rdd.map(lambda row: np.frombuffer(row[0], np.float32))
-            .treeAggregate(empty, np.add, np.add, 3))
+    counts = (docs.mapInArrow(count, "counts binary").rdd.map(lambda row: np.frombuffer(row[0], np.uint8))
+              .treeAggregate(np.zeros(COUNTERS, np.float32), np.add, np.add, 2))
+    return np.round(2 * np.log2(1 + counts / (4 + 2 * counts.mean()))).astype(np.uint8)
 
 
 def _prefixes(width: int, percent: int, ranks) -> Callable:
-    """Rows (shingle, class) of each set's rarest shingles, of which two sets that reach the threshold share one."""
+    """Each set's rarest shingles, of which two sets that reach the threshold share one: shingle, class, size of the set, and the shingle's place in it."""
+    schema = pa.schema([("shingle", pa.int64()), ("class", pa.int64()), ("n", pa.int32()), ("place", pa.int32())])
+
     def run(batches):
         rank, seen = ranks.value, set()
 
@@ -93,23 +95,30 @@ def _prefixes(width: int, percent: int, ranks) -> Callable:
                 if often.any():
                     shingles = shingles[np.argsort(often, kind="stable")]
                 rare = shingles[:n - -(-percent * n // 100) + 1]
-                yield rare.view(np.int64), np.full(len(rare), own, np.int64)
+                yield rare.view(np.int64), np.full(len(rare), own, np.int64), np.full(len(rare), n, np.int32), np.arange(len(rare), dtype=np.int32)
 
-        yield from _batches(rows(), pa.schema([("shingle", pa.int64()), ("class", pa.int64())]), 200_000)
+        yield from _batches(rows(), schema, 200_000)
     return run
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each value of the low bits, set if an odd number of shingles has it; as many bits as shingles, up to the next power of two."""
+    bits = np.zeros(max(64, 1 << (len(shingles) - 1).bit_length()), np.uint8)
+    np.bitwise_xor.at(bits, (shingles & np.uint64(len(bits) - 1)).astype(np.int64), np.uint8(1))
+    return np.packbits(bits, bitorder="little").view(np.int64)
+
+
 def _class_sets(width: int) -> Callable:
-    schema = pa.schema([("class", pa.int64()), ("shingles", pa.list_(pa.int64()))])
+    schema = pa.schema([("class", pa.int64()), ("shingles", pa.list_(pa.int64())), ("parities", pa.list_(pa.int64()))])
+
+    def lists(arrays: list[np.ndarray]) -> pa.ListArray:
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, arrays)]), pa.int32()), pa.array(np.concatenate(arrays).view(np.int64)))
 
     def run(batches):
         for batch in batches:
             found = [s for _, s in _sets([batch], width) if len(s)]
             if found:
-                ends = np.cumsum([0, *map(len, found)])
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([_class_of(s) for s in found], pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found).view(np.int64)))], schema=schema)
+                yield pa.RecordBatch.from_arrays([pa.array([_class_of(s) for s in found], pa.int64()), lists(found), lists([_parities(s) for s in found])], schema=schema)
     return run
 
 
@@ -118,6 +127,29 @@ def _similar(a: Column, b: Column, percent: int) -> Column:
     return 100 * shared >= percent * (F.size(a) + F.size(b) - shared)
 
 
+def _needed(n: Column, m: Column, percent: int) -> Column:
+    """Shared shingles that sets of ``n`` and ``m`` need."""
+    return F.ceil(percent * (n + m) / (100 + percent))
+
+
+def _may_match(a: Column, b: Column, percent: int) -> Column:
+    """Whether two sets, given as ``n`` and ``parities``, can reach the threshold.
+
+    Each bit in which the parities differ is a shingle that only one set has.
+    Sets that can match differ in size by less than half, so at most one of the
+    two is twice as long; its halves are then laid over each other.
+    """
+    def folded(own: Column, other: Column) -> Column:
+        half = F.floor(F.size(own) / 2).cast("int")
+        halves = F.zip_with(F.slice(own, F.lit(1), half), F.slice(own, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(own) > F.size(other), halves).otherwise(own)
+
+    pa_, pb = a["parities"], b["parities"]
+    apart = F.aggregate(F.zip_with(folded(pa_, pb), folded(pb, pa_), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, bits: n + bits)
+    sizes = F.least(a["n"], b["n"]) * 100 >= F.greatest(a["n"], b["n"]) * percent
+    return sizes & ((a["n"] + b["n"] - apart) / 2 >= _needed(a["n"], b["n"], percent))
+
+
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                     percent: int = 75) -> DataFrame:
     """Links documents whose shingle sets have a Jaccard similarity of ``percent`` or more, and names their components.
@@ -134,24 +166,26 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
         _signatures(width), "doc_id long, text_hash long, class long, n_shingles long"), "near-signatures")
     classes = signatures.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first_id"))
 
-    counts = _frequencies(docs, width)
-    rank = np.log2(1 + counts / (4 + 4 * counts.mean())).astype(np.uint8)
-    ranks = docs.sparkSession.sparkContext.broadcast(rank)
-    of_shingle = docs.mapInArrow(_prefixes(width, percent, ranks), "shingle long, class long")
+    ranks = docs.sparkSession.sparkContext.broadcast(_ranks(docs, width))
+    of_shingle = docs.mapInArrow(_prefixes(width, percent, ranks), "shingle long, class long, n int, place int")
     everywhere = "partition by shingle"
     shared = staged(of_shingle.withColumn("first", F.expr(f"min(class) over ({everywhere})"))
                     .withColumn("last", F.expr(f"max(class) over ({everywhere})"))
-                    .where("first < last").select("shingle", "class", "first").distinct(), "near-shared")
+                    .where("first < last").drop("last").distinct(), "near-shared")
 
-    # Groups: each class is compared with the class that it most often meets as the first of a shingle.
+    # Families: each class is compared with the class that it most often meets as the first of a shingle.
     leaders = (shared.groupBy("class", "first").count().groupBy("class")
                .agg(F.max_by("first", F.struct("count", "first")).alias("leader")))
     wanted = leaders.join(classes, "class").select(F.col("first_id").alias("doc_id"))
     sets = staged(docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text")
-                  .mapInArrow(_class_sets(width), "class long, shingles array<long>")
+                  .mapInArrow(_class_sets(width), "class long, shingles array<long>, parities array<long>")
                   .join(leaders, "class").dropDuplicates(["class"]), "near-sets")
-    of_leader = sets.select(F.col("class").alias("leader"), F.col("shingles").alias("leader_shingles"))
-    to_leader = staged(sets.where("leader <> class").join(of_leader, "leader")
+    outline = F.struct(F.size("shingles").alias("n"), "parities")
+    outlines = sets.select("class", "leader", outline.alias("outline"))
+    promising = (outlines.where("leader <> class").join(outlines.select(F.col("class").alias("leader"), F.col("outline").alias("other")), "leader")
+                 .where(_may_match(F.col("outline"), F.col("other"), percent)).select("class", "leader"))
+    to_leader = staged(promising.join(sets.select("class", "shingles"), "class")
+                       .join(sets.select(F.col("class").alias("leader"), F.col("shingles").alias("leader_shingles")), "leader")
                        .where(_similar(F.col("shingles"), F.col("leader_shingles"), percent))
                        .select(F.col("class").alias("a"), F.col("leader").alias("b")), "near-leaders")
     families = components(to_leader).toDF("class", "family")
@@ -161,13 +195,25 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     member = staged(member.join(size, "family").withColumn(
         "part", F.pmod(F.xxhash64("class"), F.ceil(F.col("members") / GROUP_SIZE))), "near-groups")
 
-    # The matrix of shingles and groups. Of two families, the smaller one's members are the queries.
-    rows = shared.select("shingle", "class").join(member, "class")
-    matrix = rows.select("shingle", *(F.col(c).alias(f"g_{c}") for c in ("family", "part", "members"))).distinct()
+    # The matrix of shingles and groups, with the sizes and first places of the members that have the shingle.
+    # Of two families, the smaller one's members are the queries.
+    rows = shared.select("shingle", "class", "n", "place").join(member, "class")
+    matrix = (rows.groupBy("shingle", *(F.col(c).alias(f"g_{c}") for c in ("family", "part", "members")))
+              .agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max(F.col("n") - F.col("place")).alias("left")))
     smaller = F.struct("members", "family") < F.struct(F.col("g_members").alias("members"), F.col("g_family").alias("family"))
-    queries = rows.join(matrix, "shingle").where(smaller).select("class", "family", "g_family", "g_part").distinct()
-    groups = (sets.join(member, "class").groupBy(F.col("family").alias("g_family"), F.col("part").alias("g_part"))
-              .agg(F.collect_list("shingles").alias("g_sets"))
+    sizes = (100 * F.col("most") >= percent * F.col("n")) & (percent * F.col("least") <= 100 * F.col("n"))
+    # The first shingle that two sets share leaves only what follows it in either.
+    follows = F.least(F.col("n") - F.col("place"), F.col("left")) >= _needed(F.col("n"), F.greatest(F.col("least"), percent * F.col("n") / 100), percent)
+    queries = rows.join(matrix, "shingle").where(smaller & sizes & follows).select("class", "family", "g_family", "g_part").distinct()
+    group = [F.col("family").alias("g_family"), F.col("part").alias("g_part")]
+    grouped = outlines.join(member, "class").groupBy(*group).agg(F.collect_list("outline").alias("g_outlines"))
+    queries = staged(queries.join(outlines.select("class", "outline"), "class").join(grouped, ["g_family", "g_part"])
+                     .where(F.exists("g_outlines", lambda own: _may_match(F.col("outline"), own, percent)))
+                     .select("class", "family", "g_family", "g_part"), "near-queries")
+
+    asked = queries.select("g_family", "g_part").distinct()
+    groups = (sets.join(member.join(asked, [F.col("family") == F.col("g_family"), F.col("part") == F.col("g_part")], "left_semi"), "class")
+              .groupBy(*group).agg(F.collect_list("shingles").alias("g_sets"))
               .withColumn("g_union", F.array_distinct(F.flatten("g_sets"))))
     pairs = queries.join(sets.select("class", "shingles"), "class")
     opened = 100 * F.size(F.array_intersect("shingles", "g_union")) >= percent * F.size("shingles")
