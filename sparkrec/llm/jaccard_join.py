@@ -25,7 +25,7 @@ from sparkrec.llm.shingles import blocks, shingle_sets
 from sparkrec.llm.staging import staged
 
 #: Counters of the table that tells frequent shingles from rare ones. It only orders shingles, so its size never changes a result.
-COUNTERS = 1 << 22
+COUNTERS = 1 << 21
 #: Members of a group, on average.
 GROUP_SIZE = 32
 
@@ -109,7 +109,7 @@ def _parities(shingles: np.ndarray) -> np.ndarray:
 
 
 def _class_sets(width: int) -> Callable:
-    schema = pa.schema([("class", pa.int64()), ("shingles", pa.list_(pa.int64())), ("parities", pa.list_(pa.int64()))])
+    schema = pa.schema([("class", pa.int64()), ("n", pa.int32()), ("shingles", pa.list_(pa.int64())), ("parities", pa.list_(pa.int64()))])
 
     def lists(arrays: list[np.ndarray]) -> pa.ListArray:
         return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, arrays)]), pa.int32()), pa.array(np.concatenate(arrays).view(np.int64)))
@@ -118,7 +118,8 @@ def _class_sets(width: int) -> Callable:
         for batch in batches:
             found = [s for _, s in _sets([batch], width) if len(s)]
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array([_class_of(s) for s in found], pa.int64()), lists(found), lists([_parities(s) for s in found])], schema=schema)
+                yield pa.RecordBatch.from_arrays([pa.array([_class_of(s) for s in found], pa.int64()), pa.array(list(map(len, found)), pa.int32()),
+                                                  lists(found), lists([_parities(s) for s in found])], schema=schema)
     return run
 
 
@@ -158,8 +159,9 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     text), ``n_shingles`` (distinct shingles of ``width`` words; a shorter text
     is one shingle) and ``component_id``, the smallest id reachable by links.  Texts that are null
     or have no words have no shingles and are linked with nothing.  Rows with a
-    null id are linked like others but never name a component; a component of
-    such rows alone has a null name.  Other columns are ignored.
+    null id belong to the copies of their text but never name a component; a
+    text that has no other rows is linked with nothing else and has a null
+    name.  Other columns are ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     signatures = staged(docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
@@ -168,28 +170,36 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 
     ranks = docs.sparkSession.sparkContext.broadcast(_ranks(docs, width))
     of_shingle = docs.mapInArrow(_prefixes(width, percent, ranks), "shingle long, class long, n int, place int")
-    everywhere = "partition by shingle"
-    shared = staged(of_shingle.withColumn("first", F.expr(f"min(class) over ({everywhere})"))
+    # A shingle matters where two classes of like size have it; of those, the next in size is the first to look at.
+    in_order, everywhere = "partition by shingle order by n, class", "partition by shingle"
+    like = f"{percent} * n <= 100 * lag(n) over ({in_order}) or {percent} * lead(n) over ({in_order}) <= 100 * n"
+    shared = staged(of_shingle.withColumn("like", F.expr(like)).where("like")
+                    .withColumn("first", F.expr(f"min(class) over ({everywhere})"))
                     .withColumn("last", F.expr(f"max(class) over ({everywhere})"))
-                    .where("first < last").drop("last").distinct(), "near-shared")
+                    .where("first < last").drop("like", "last").distinct(), "near-shared")
 
     # Families: each class is compared with the class that it most often meets as the first of a shingle.
-    leaders = (shared.groupBy("class", "first").count().groupBy("class")
-               .agg(F.max_by("first", F.struct("count", "first")).alias("leader")))
-    wanted = leaders.join(classes, "class").select(F.col("first_id").alias("doc_id"))
+    leaders = staged(shared.groupBy("class", "first").count().groupBy("class")
+                     .agg(F.max_by("first", F.struct("count", "first")).alias("leader")), "near-candidates")
+    wanted = staged(leaders.join(classes, "class").select(F.col("first_id").alias("doc_id")), "near-wanted")
+    # A repeated id can bring a set twice or one that isn't wanted; neither changes what follows.
+    # Sets are large: below, they are always joined with written tables, which the planner broadcasts if they are small.
     sets = staged(docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text")
-                  .mapInArrow(_class_sets(width), "class long, shingles array<long>, parities array<long>")
-                  .join(leaders, "class").dropDuplicates(["class"]), "near-sets")
-    outline = F.struct(F.size("shingles").alias("n"), "parities")
-    outlines = sets.select("class", "leader", outline.alias("outline"))
-    promising = (outlines.where("leader <> class").join(outlines.select(F.col("class").alias("leader"), F.col("outline").alias("other")), "leader")
-                 .where(_may_match(F.col("outline"), F.col("other"), percent)).select("class", "leader"))
-    to_leader = staged(promising.join(sets.select("class", "shingles"), "class")
-                       .join(sets.select(F.col("class").alias("leader"), F.col("shingles").alias("leader_shingles")), "leader")
+                  .mapInArrow(_class_sets(width), "class long, n int, shingles array<long>, parities array<long>"), "near-sets")
+    outlines = sets.select("class", F.struct("n", "parities").alias("outline"))
+
+    def sets_of(table: DataFrame, key: str, name: str) -> DataFrame:
+        """The sets of the classes in column ``key``, without shuffling the others if the table is small."""
+        return sets.join(table.select(F.col(key).alias("class")).distinct(), "class", "left_semi").select(F.col("class").alias(key), F.col("shingles").alias(name))
+
+    promising = staged(leaders.where("leader <> class").join(outlines, "class")
+                       .join(outlines.select(F.col("class").alias("leader"), F.col("outline").alias("other")), "leader")
+                       .where(_may_match(F.col("outline"), F.col("other"), percent)).select("class", "leader").distinct(), "near-promising")
+    to_leader = staged(promising.join(sets_of(promising, "class", "shingles"), "class").join(sets_of(promising, "leader", "leader_shingles"), "leader")
                        .where(_similar(F.col("shingles"), F.col("leader_shingles"), percent))
                        .select(F.col("class").alias("a"), F.col("leader").alias("b")), "near-leaders")
     families = components(to_leader).toDF("class", "family")
-    member = staged(sets.select("class").join(families, "class", "left")
+    member = staged(leaders.select("class").join(families, "class", "left")
                     .select("class", F.coalesce("family", "class").alias("family")), "near-members")
     size = member.groupBy("family").agg(F.count("*").alias("members"))
     member = staged(member.join(size, "family").withColumn(
@@ -211,11 +221,10 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
                      .where(F.exists("g_outlines", lambda own: _may_match(F.col("outline"), own, percent)))
                      .select("class", "family", "g_family", "g_part"), "near-queries")
 
-    asked = queries.select("g_family", "g_part").distinct()
-    groups = (sets.join(member.join(asked, [F.col("family") == F.col("g_family"), F.col("part") == F.col("g_part")], "left_semi"), "class")
-              .groupBy(*group).agg(F.collect_list("shingles").alias("g_sets"))
+    asked = staged(member.join(queries.select("g_family", "g_part").distinct(), [F.col("family") == F.col("g_family"), F.col("part") == F.col("g_part")], "left_semi"), "near-asked")
+    groups = (sets_of(asked, "class", "shingles").join(asked, "class").groupBy(*group).agg(F.collect_list("shingles").alias("g_sets"))
               .withColumn("g_union", F.array_distinct(F.flatten("g_sets"))))
-    pairs = queries.join(sets.select("class", "shingles"), "class")
+    pairs = queries.join(sets_of(queries, "class", "shingles"), "class")
     opened = 100 * F.size(F.array_intersect("shingles", "g_union")) >= percent * F.size("shingles")
     found = F.exists("g_sets", lambda own: _similar(F.col("shingles"), own, percent))
     crossing = pairs.join(groups, ["g_family", "g_part"]).where(opened & found).select(
