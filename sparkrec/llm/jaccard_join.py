@@ -30,6 +30,15 @@ COUNTERS = 1 << 21
 GROUP_SIZE = 32
 
 
+#: Keys that may be sent to all tasks; at 8 to 16 bytes each, these are a few megabytes. More of them are joined by a shuffle.
+SENT_KEYS = 500_000
+
+
+def _sent(keys: DataFrame) -> DataFrame:
+    """A written table of numeric keys, marked for broadcast if it is small enough."""
+    return F.broadcast(keys) if keys.count() <= SENT_KEYS else keys
+
+
 def _class_of(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) >> 1
 
@@ -183,14 +192,14 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
                      .agg(F.max_by("first", F.struct("count", "first")).alias("leader")), "near-candidates")
     wanted = staged(leaders.join(classes, "class").select(F.col("first_id").alias("doc_id")), "near-wanted")
     # A repeated id can bring a set twice or one that isn't wanted; neither changes what follows.
-    # Sets are large: below, they are always joined with written tables, which the planner broadcasts if they are small.
-    sets = staged(docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text")
+    # Sets are large: below, only those that are still needed are ever shuffled.
+    sets = staged(docs.join(_sent(wanted), "doc_id", "left_semi").select("doc_id", "text")
                   .mapInArrow(_class_sets(width), "class long, n int, shingles array<long>, parities array<long>"), "near-sets")
     outlines = sets.select("class", F.struct("n", "parities").alias("outline"))
 
     def sets_of(table: DataFrame, key: str, name: str) -> DataFrame:
-        """The sets of the classes in column ``key``, without shuffling the others if the table is small."""
-        return sets.join(table.select(F.col(key).alias("class")).distinct(), "class", "left_semi").select(F.col("class").alias(key), F.col("shingles").alias(name))
+        """The sets of the classes in column ``key``."""
+        return sets.join(_sent(table.select(F.col(key).alias("class"))), "class", "left_semi").select(F.col("class").alias(key), F.col("shingles").alias(name))
 
     promising = staged(leaders.where("leader <> class").join(outlines, "class")
                        .join(outlines.select(F.col("class").alias("leader"), F.col("outline").alias("other")), "leader")

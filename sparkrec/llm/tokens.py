@@ -21,9 +21,11 @@ from tokenizers import Tokenizer
 from sparkrec.llm.shingles import blocks
 
 #: Characters of the texts that are encoded together.
-BATCH_CHARS = 4 << 20
+BATCH_CHARS = 1 << 20
 #: Encoded pieces that a task keeps; then it starts afresh.
-KEPT_PIECES = 400_000
+KEPT_PIECES = 200_000
+#: Pieces that the library gets at once; what it returns for each is much larger than the ids.
+CALL_PIECES = 5_000
 
 #: A space that runs of white space around it would take in: there, a cut could change the tokens.
 _IN_RUN = re.compile(r"\s (?=\s|\Z)")
@@ -67,8 +69,10 @@ class Encoder:
         if len(self.known) + len(pieces) > KEPT_PIECES or not self.by_piece:
             self.known = {}
         new = list(pieces - self.known.keys())
-        found = self.tokenizer.encode_batch_fast([p[0] if type(p) is tuple else f" {p}" for p in new], add_special_tokens=False)
-        self.known.update(zip(new, map(self.keep, found), strict=True))
+        for start in range(0, len(new), CALL_PIECES):
+            some = new[start:start + CALL_PIECES]
+            found = self.tokenizer.encode_batch_fast([p[0] if type(p) is tuple else f" {p}" for p in some], add_special_tokens=False)
+            self.known.update(zip(some, map(self.keep, found), strict=True))
         for pieces in cut:
             yield map(self.known.__getitem__, pieces)
 
