@@ -16,14 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkrec.llm.shingles import blocks
+from sparkrec.llm.shingles import blocks, values
 
 Q = 8
 #: Edits allowed for each character of a passage.
 EDITS = 0.1
 #: Characters of passages that are searched for at a time; this bounds what is sent to each task.
 BLOCK_CHARS = 4 << 20
-_TEXT_CHARS = 1 << 20
+_TEXT_CHARS = 1 << 18
 _SLOTS = 1 << 22
 
 
@@ -179,7 +179,7 @@ def passages_in(text: Column, benchmark: DataFrame, *, id_col: str = "item_id",
 
         def run(batches):
             for batch in batches:
-                found = [f for texts in blocks((t or "" for t in batch.to_pylist()), _TEXT_CHARS) for f in shipped.value.search(texts)]
+                found = [f for texts in blocks((t or "" for t in values(batch)), _TEXT_CHARS) for f in shipped.value.search(texts)]
                 yield pa.array([[dict(zip(("item_id", "start", "end", "edits"), p, strict=True)) for p in f] for f in found], kind)
 
         run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}

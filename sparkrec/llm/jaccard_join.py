@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkrec.llm.components import components
-from sparkrec.llm.shingles import blocks, shingle_sets
+from sparkrec.llm.shingles import blocks, shingle_sets, values
 from sparkrec.llm.staging import staged
 
 #: Counters of the table that tells frequent shingles from rare ones. It only orders shingles, so its size never changes a result.
@@ -46,8 +46,8 @@ def _class_of(shingles: np.ndarray) -> int:
 def _sets(batches, width: int) -> Iterator[tuple[int, np.ndarray]]:
     """Id and shingle set of every document of Arrow batches of (id, text)."""
     for batch in batches:
-        ids = iter(batch.column(0).to_pylist())
-        for block in blocks(x or b"" for x in batch.column(1).cast(pa.binary()).to_pylist()):
+        ids = values(batch.column(0))
+        for block in blocks(x or b"" for x in values(batch.column(1).cast(pa.binary()))):
             for shingles in shingle_sets(block, width):
                 yield next(ids), shingles
 
@@ -65,9 +65,15 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema, size: int) -> Iterator[pa
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), t) for c, t in zip(zip(*held), schema.types)], schema=schema)
 
 
+def _slices(batches, rows: int = 512) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def _signatures(width: int) -> Callable:
     def run(batches):
-        for batch in batches:
+        for batch in _slices(batches):
             found = [(_class_of(s) if len(s) else None, len(s)) for _, s in _sets([batch], width)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array([c for c, _ in found], pa.int64()),
                                               pa.array([n for _, n in found], pa.int64())], ["doc_id", "text_hash", "class", "n_shingles"])
@@ -124,7 +130,7 @@ def _class_sets(width: int) -> Callable:
         return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, arrays)]), pa.int32()), pa.array(np.concatenate(arrays).view(np.int64)))
 
     def run(batches):
-        for batch in batches:
+        for batch in _slices(batches):
             found = [s for _, s in _sets([batch], width) if len(s)]
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array([_class_of(s) for s in found], pa.int64()), pa.array(list(map(len, found)), pa.int32()),

@@ -17,13 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkrec.llm.shingles import blocks
+from sparkrec.llm.shingles import blocks, values
 
 DIMENSIONS = 1024
 #: Texts of each language that its prototype is made of, at most (about).
 SAMPLE = 2_000
 UNKNOWN = "und"
-_BLOCK_CHARS = 1 << 19
+_BLOCK_CHARS = 1 << 18
 
 
 def letter_vectors(letters: np.ndarray) -> np.ndarray:
@@ -93,8 +93,8 @@ def train(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", la
     def bundle(batches):
         profiler, sums = Profiler(), {}
         for batch in batches:
-            langs = iter(batch.column(0).to_pylist())
-            for block in blocks(batch.column(1).to_pylist(), _BLOCK_CHARS):
+            langs = values(batch.column(0))
+            for block in blocks(values(batch.column(1)), _BLOCK_CHARS):
                 for profile in profiler.profiles(block):
                     lang = next(langs)
                     sums[lang] = sums.get(lang, 0) + profile.astype(np.float64)
@@ -117,7 +117,7 @@ def language(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
         profiler = Profiler()
         for batch in batches:
             langs, scores = [], []
-            for block in blocks((t or "" for t in batch.to_pylist()), _BLOCK_CHARS):
+            for block in blocks((t or "" for t in values(batch)), _BLOCK_CHARS):
                 profiles = profiler.profiles(block)
                 near = profiles @ table
                 best, known = near.argmax(1), profiles.any(1) & bool(names)

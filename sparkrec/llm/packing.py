@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkrec.llm.shingles import blocks
+from sparkrec.llm.shingles import blocks, values
 from sparkrec.llm.tokens import BATCH_CHARS, Encoder, id_bytes, read_tokenizer
 
 #: Sequences that are balanced against each other at a time; bounds a task's memory.
@@ -129,8 +129,8 @@ def pack(docs: DataFrame, tokenizer_path: str, *, id_col: str = "doc_id", text_c
 
         def documents():
             for batch in batches:
-                ids = iter(batch.column(0).to_pylist())
-                for block in blocks((t or "" for t in batch.column(1).to_pylist()), BATCH_CHARS):
+                ids = values(batch.column(0))
+                for block in blocks((t or "" for t in values(batch.column(1))), BATCH_CHARS):
                     for kept in encoder.encode(block):
                         yield next(ids), b"".join(kept) + end
 

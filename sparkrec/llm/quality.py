@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkrec.llm.shingles import values
+
 #: Labelled documents that the trees are fitted on, at most (about).
 SAMPLE = 20_000
 #: Rounds of boosting, levels of each tree, histogram bins of a statistic, step size, and smallest weight of a leaf.
@@ -97,7 +99,7 @@ def _arrow_function(run, returns: str):
 def _statistics_of(text: Column) -> Column:
     def run(batches):
         for batch in batches:
-            yield pa.array([statistics(t or "") for t in batch.to_pylist()], pa.list_(pa.float64()))
+            yield pa.array([statistics(t or "") for t in values(batch)], pa.list_(pa.float64()))
     return _arrow_function(run, "array<double>")(text)
 
 
@@ -123,6 +125,5 @@ def quality(text: Column, model: Trees) -> Column:
     """Score from 0 to 1 of each whole text; null counts as empty."""
     def run(batches):
         for batch in batches:
-            texts = batch.to_pylist()
-            yield pa.array(model.score(np.array([statistics(t or "") for t in texts]).reshape(-1, len(STATISTICS))), pa.float64())
+            yield pa.array(model.score(np.array([statistics(t or "") for t in values(batch)]).reshape(-1, len(STATISTICS))), pa.float64())
     return _arrow_function(run, "double")(text)

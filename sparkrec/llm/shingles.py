@@ -9,11 +9,18 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 
 
+def values(column: pa.Array, rows: int = 128) -> Iterator:
+    """Values of an Arrow column as Python objects, a few rows at a time."""
+    for start in range(0, len(column), rows):
+        yield from column.slice(start, rows).to_pylist()
+
+
 def blocks(texts: Iterable, size: int = BLOCK_BYTES) -> Iterator[list]:
     """Consecutive lists of texts of about ``size`` bytes; a longer text stands alone."""
     block, held = [], 0

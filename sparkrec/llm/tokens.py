@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sparkrec.llm.shingles import blocks
+from sparkrec.llm.shingles import blocks, values
 
 #: Characters of the texts that are encoded together.
 BATCH_CHARS = 1 << 20
@@ -98,7 +98,7 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
     def lengths(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(tokenizer, len)
         for batch in batches:
-            counts = [sum(kept) for block in blocks((t or "" for t in batch.to_pylist()), BATCH_CHARS) for kept in encoder.encode(block)]
+            counts = [sum(kept) for block in blocks((t or "" for t in values(batch)), BATCH_CHARS) for kept in encoder.encode(block)]
             yield pa.array(counts, pa.int64())
 
     lengths.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
