@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,8 @@ from sparkrec.llm.shingles import blocks, shingle_sets, values
 from sparkrec.llm.staging import staged
 
 #: Counters of the table that tells frequent shingles from rare ones. It only orders shingles, so its size never changes a result.
-COUNTERS = 1 << 21
+COUNTERS = 1 << 22
+_PART = 1 << 14
 #: Members of a group, on average.
 GROUP_SIZE = 32
 
@@ -81,15 +83,30 @@ def _signatures(width: int) -> Callable:
 
 
 def _ranks(docs: DataFrame, width: int) -> np.ndarray:
-    """How frequent shingles are over all documents, on a logarithmic scale, in a table of fixed size indexed by their low bits."""
+    """How frequent shingles are over all documents, on a logarithmic scale, in a table of fixed size indexed by their low bits.
+
+    Each task counts into a table of its own.  Spark adds these up part by
+    part, first within some hundred tasks, so the driver gets one table only.
+    """
     def count(batches):
         table = np.zeros(COUNTERS, np.uint32)
         for _, shingles in _sets(batches, width):
             np.add.at(table, (shingles & np.uint64(COUNTERS - 1)).astype(np.int64), np.uint32(1))
-        yield pa.RecordBatch.from_arrays([pa.array([np.minimum(table, 255).astype(np.uint8).tobytes()], pa.binary())], ["counts"])
-
-    counts = (docs.mapInArrow(count, "counts binary").rdd.map(lambda row: np.frombuffer(row[0], np.uint8))
-              .treeAggregate(np.zeros(COUNTERS, np.float32), np.add, np.add, 2))
+        tables = np.minimum(table, 255).astype(np.uint8).reshape(-1, _PART)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(tables)), pa.int64()), pa.array([TaskContext.get().partitionId() >> 8] * len(tables), pa.int64()),
+                                          pa.array([t.tobytes() for t in tables], pa.binary())], ["part", "tasks", "counts"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        total = np.zeros(_PART, np.uint64)
+        for counts in rows["counts"]:
+            counts = counts.as_py()
+            total += np.frombuffer(counts, np.uint8 if len(counts) == _PART else np.uint64)
+        return pa.table({"part": rows["part"][:1], "tasks": rows["tasks"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+    schema = "part long, tasks long, counts binary"
+    parts = (docs.mapInArrow(count, schema).groupBy("part", "tasks").applyInArrow(add, schema)
+             .groupBy("part").applyInArrow(add, schema).orderBy("part").select("counts").collect())
+    counts = np.concatenate([np.frombuffer(row[0], np.uint64) for row in parts] or [np.zeros(COUNTERS, np.uint64)])
     return np.round(2 * np.log2(1 + counts / (4 + 2 * counts.mean()))).astype(np.uint8)
 
 

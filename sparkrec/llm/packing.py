@@ -11,8 +11,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkrec.llm.shingles import blocks, values
-from sparkrec.llm.tokens import BATCH_CHARS, Encoder, id_bytes, read_tokenizer
+from sparkrec.llm.shingles import values
+from sparkrec.llm.tokens import Encoder, read_tokenizer
 
 #: Sequences that are balanced against each other at a time; bounds a task's memory.
 POOL = 1024
@@ -125,14 +125,12 @@ def pack(docs: DataFrame, tokenizer_path: str, *, id_col: str = "doc_id", text_c
     end = np.array([separator], "<u4").tobytes()
 
     def run(batches):
-        encoder = Encoder(tokenizer, id_bytes)
+        encoder = Encoder(tokenizer)
 
         def documents():
             for batch in batches:
-                ids = values(batch.column(0))
-                for block in blocks((t or "" for t in values(batch.column(1))), BATCH_CHARS):
-                    for kept in encoder.encode(block):
-                        yield next(ids), b"".join(kept) + end
+                for doc, ids in zip(values(batch.column(0)), encoder.encode(batch.column(1)), strict=True):
+                    yield doc, ids.astype("<u4").tobytes() + end
 
         sequence, rows = TaskContext.get().partitionId() << 40, []
         for pieces in sequences_of(documents(), length):

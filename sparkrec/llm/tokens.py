@@ -1,8 +1,9 @@
-"""Token counts and ids of whole texts, as the ``tokenizers`` library gives them.
+"""Token counts and ids of whole texts, as the ``tokenizers`` library gives them for a tokenizer file.
 
-A byte-level tokenizer never joins the end of a word with the white space
-after it.  Texts are therefore cut before single spaces, and each distinct
-piece of a batch is encoded once; most pieces are words that come again.
+For byte-level vocabularies whose merges are in the order of their ids,
+``tiktoken`` gives the same ids several times faster.  It encodes the texts in
+alphabets whose character classes both libraries have always agreed on; the
+tokenizer itself encodes all others.
 """
 
 from __future__ import annotations
@@ -14,72 +15,77 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sparkrec.llm.shingles import blocks, values
 
-#: Characters of the texts that are encoded together.
-BATCH_CHARS = 1 << 20
-#: Encoded pieces that a task keeps; then it starts afresh.
-KEPT_PIECES = 200_000
-#: Pieces that the library gets at once; what it returns for each is much larger than the ids.
-CALL_PIECES = 5_000
-
-#: A space that runs of white space around it would take in: there, a cut could change the tokens.
-_IN_RUN = re.compile(r"\s (?=\s|\Z)")
-_BETWEEN_WORDS = re.compile(r"(?<=[^\W_]) (?=\S)")
-
-
-def _cuts_safely(spec: dict) -> bool:
-    """Whether encoding piece by piece gives the same ids as encoding the whole text."""
-    split = spec.get("pre_tokenizer") or {}
-    plain = not any(spec.get(k) for k in ("normalizer", "post_processor"))
-    added = all(not re.search(r"\s", t["content"]) and not (t["lstrip"] or t["rstrip"] or t["single_word"])
-                for t in spec.get("added_tokens") or [])
-    return (plain and added and split.get("type") == "ByteLevel" and split.get("use_regex", True)
-            and not split.get("add_prefix_space"))
+#: Characters of the texts that are encoded together, and of the parts that longer texts are cut into.
+BATCH_CHARS, PART_CHARS = 1 << 18, 1 << 16
+
+#: The split of byte-level tokenizers into words, numbers, signs and white space.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Anything but Latin letters, common signs and ASCII white space.
+_OTHER_ALPHABETS = re.compile("[^\t\n\r -~\u00a1-\u024f]")
+#: No token reaches across a space between a letter or digit and another sign that isn't white space.
+_BETWEEN_WORDS = re.compile(r"(?<=[^\W_])(?= \S)")
+
+
+def _byte_of() -> dict[str, int]:
+    """The byte that each character stands for in a byte-level vocabulary: printable ones for themselves, the others from U+0100 on."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
+
+
+def _fast(spec: dict) -> tiktoken.Encoding | None:
+    """The same tokenizer in ``tiktoken``, if it is of the kind that has one."""
+    split, model = spec.get("pre_tokenizer") or {}, spec["model"]
+    if any(spec.get(k) for k in ("normalizer", "post_processor")) or split.get("type") != "ByteLevel":
+        return None
+    if split.get("add_prefix_space") or not split.get("use_regex", True) or model.get("type", "BPE") != "BPE":
+        return None
+    added = {t["content"]: t["id"] for t in spec.get("added_tokens") or []}
+    if any(re.search(r"\s", t["content"]) or t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec.get("added_tokens") or []):
+        return None
+    ids = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if any(a >= b for a, b in zip(ids, ids[1:])) or ids and ids[0] < 256:
+        return None
+    byte = _byte_of()
+    ranks = {bytes(byte[c] for c in token): i for token, i in model["vocab"].items() if token not in added}
+    return tiktoken.Encoding("own", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 class Encoder:
-    """Encodes batches of texts; ``keep`` makes of a piece's ids what the caller needs."""
+    """Encodes batches of texts; ids come as arrays of unsigned 32-bit numbers."""
 
-    def __init__(self, tokenizer: str, keep: Callable):
+    def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_piece = _cuts_safely(json.loads(tokenizer))
-        self.keep = keep
-        self.known: dict = {}
-
-    def _pieces(self, text: str) -> list:
-        """A tuple for the first piece; each other piece stands for itself after a space."""
-        if not self.by_piece:
-            return [(text,)]
-        pieces = _BETWEEN_WORDS.split(text) if _IN_RUN.search(text) else text.split(" ")
-        pieces[0] = (pieces[0],)
-        return pieces
-
-    def encode(self, texts: list[str]) -> Iterator[map]:
-        """For each text, what was kept of its pieces, in order."""
-        cut = [self._pieces(t) for t in texts]
-        pieces = set().union(*cut)
-        if len(self.known) + len(pieces) > KEPT_PIECES or not self.by_piece:
-            self.known = {}
-        new = list(pieces - self.known.keys())
-        for start in range(0, len(new), CALL_PIECES):
-            some = new[start:start + CALL_PIECES]
-            found = self.tokenizer.encode_batch_fast([p[0] if type(p) is tuple else f" {p}" for p in some], add_special_tokens=False)
-            self.known.update(zip(some, map(self.keep, found), strict=True))
-        for pieces in cut:
-            yield map(self.known.__getitem__, pieces)
-
-
-def id_bytes(encoding) -> bytes:
-    """Ids as little-endian unsigned 32-bit numbers."""
-    return np.array(encoding.ids, "<u4").tobytes()
+        self.fast = _fast(json.loads(tokenizer))
+
+    def _parts(self, text: str) -> Iterator[str]:
+        """The text in parts of about ``PART_CHARS``, cut only where no token can reach across."""
+        start = 0
+        while len(text) - start > PART_CHARS and (cut := _BETWEEN_WORDS.search(text, start + PART_CHARS)):
+            yield text[start:cut.start()]
+            start = cut.start()
+        yield text[start:]
+
+    def ids(self, text: str) -> np.ndarray:
+        if self.fast is None or _OTHER_ALPHABETS.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        parts = [self.fast.encode_to_numpy(part, allowed_special="all") for part in self._parts(text)]
+        return parts[0] if len(parts) == 1 else np.concatenate(parts)
+
+    def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
+        """Ids of every text of an Arrow column, read in batches balanced by size; null counts as empty."""
+        for block in blocks((t or "" for t in values(column)), BATCH_CHARS):
+            yield from map(self.ids, block)
 
 
 def read_tokenizer(path: str) -> str:
@@ -96,10 +102,9 @@ def token_count(text: Column, tokenizer_path: str) -> Column:
     tokenizer = read_tokenizer(tokenizer_path)
 
     def lengths(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(tokenizer, len)
+        encoder: Callable = Encoder(tokenizer).encode
         for batch in batches:
-            counts = [sum(kept) for block in blocks((t or "" for t in values(batch)), BATCH_CHARS) for kept in encoder.encode(block)]
-            yield pa.array(counts, pa.int64())
+            yield pa.array([len(ids) for ids in encoder(batch)], pa.int64())
 
     lengths.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(lengths, "long")(text)
