@@ -36,7 +36,7 @@ class Forest:
                     side = sample[own] @ normals[node]
                     splits[node] = np.median(side)
                     at[own] = 2 * node + 1 + (side > splits[node])
-            self.shares[tree] = np.bincount(at - nodes, minlength=1 << depth) / len(sample)
+            self.shares[tree] = np.bincount(at - nodes, minlength=1 << depth) / max(len(sample), 1)
 
     def leaves(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector its leaf in every tree."""
