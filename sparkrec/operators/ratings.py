@@ -114,8 +114,7 @@ def active_core(ratings: DataFrame, min_user: int = 300, min_item: int = 2500) -
     return r.join(users, "user_id", "left_semi").join(items, "anime_id", "left_semi")
 
 
-def iterative_core(ratings: DataFrame, min_user: int = 300, min_item: int = 2500,
-                   max_passes: int = 100) -> DataFrame:
+def iterative_core(ratings: DataFrame, min_user: int = 300, min_item: int = 2500) -> DataFrame:
     """Shrink rated rows to the largest subset in which every user has more
     than ``min_user`` and every title more than ``min_item`` rows.
 
@@ -134,7 +133,7 @@ def iterative_core(ratings: DataFrame, min_user: int = 300, min_item: int = 2500
     items = pairs.select("anime_id").distinct().checkpoint()
     size = (pairs.agg(F.sum("n")).first()[0]) or 0
     passes = 0
-    while passes < max_passes and size > 0:
+    while size > 0:
         live = pairs.join(users, "user_id", "left_semi").join(items, "anime_id", "left_semi")
         user_rows = live.groupBy("user_id").agg(F.sum("n").alias("rows"))
         item_rows = live.groupBy("anime_id").agg(F.sum("n").alias("rows"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkrec import storage
 from sparkrec.operators import features as fe
 from sparkrec.operators import profile as pf
 from sparkrec.operators import similarity as si
@@ -34,8 +35,9 @@ def content_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     # The catalog is read by several steps of a similarity job; materialise it
-    # once (it is bounded by the number of titles).
-    return catalog_plan(spark, data_dir).checkpoint()
+    # once (it is bounded by the number of titles).  Without the rating counts,
+    # the ratings need not be read.
+    return storage.checkpoint(catalog_plan(spark, data_dir).drop("num_ratings"))
 
 
 def similar_titles_basic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,8 +92,10 @@ def current_path(spark: SparkSession, name: str) -> str | None:
     base = table_path(spark, name)
     try:
         commits = spark.read.parquet(f"{base}/_commits")
-    except Exception:  # no commit yet
-        return None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # no commit yet
     row = commits.agg(F.max_by("path", "run_id").alias("path")).first()
     return row["path"] if row else None
 
