@@ -111,8 +111,12 @@ def _ranks(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def _prefixes(width: int, percent: int, ranks) -> Callable:
-    """Each set's rarest shingles, of which two sets that reach the threshold share one: shingle, class, size of the set, and the shingle's place in it."""
-    schema = pa.schema([("shingle", pa.int64()), ("class", pa.int64()), ("n", pa.int32()), ("place", pa.int32())])
+    """Each set's rarest shingles, of which two sets that reach the threshold share one: shingle, class, size of the set, and the shingle's place in it.
+
+    ``common`` tells how frequent the whole set's shingles are.  Of near copies,
+    it is highest for the one that has the fewest edits of its own.
+    """
+    schema = pa.schema([("shingle", pa.int64()), ("class", pa.int64()), ("n", pa.int32()), ("place", pa.int32()), ("common", pa.int32())])
 
     def run(batches):
         rank, seen = ranks.value, set()
@@ -124,10 +128,11 @@ def _prefixes(width: int, percent: int, ranks) -> Callable:
                     continue
                 seen.add(own)
                 often = rank[(shingles & np.uint64(COUNTERS - 1)).astype(np.int64)]
+                common = int(100 * often.mean())
                 if often.any():
                     shingles = shingles[np.argsort(often, kind="stable")]
                 rare = shingles[:n - -(-percent * n // 100) + 1]
-                yield rare.view(np.int64), np.full(len(rare), own, np.int64), np.full(len(rare), n, np.int32), np.arange(len(rare), dtype=np.int32)
+                yield rare.view(np.int64), np.full(len(rare), own, np.int64), np.full(len(rare), n, np.int32), np.arange(len(rare), dtype=np.int32), np.full(len(rare), common, np.int32)
 
         yield from _batches(rows(), schema, 200_000)
     return run
@@ -201,16 +206,18 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     classes = signatures.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("first_id"))
 
     ranks = docs.sparkSession.sparkContext.broadcast(_ranks(docs, width))
-    of_shingle = docs.mapInArrow(_prefixes(width, percent, ranks), "shingle long, class long, n int, place int")
+    of_shingle = docs.mapInArrow(_prefixes(width, percent, ranks), "shingle long, class long, n int, place int, common int")
     # A shingle matters where two classes of like size have it; of those, the next in size is the first to look at.
     in_order, everywhere = "partition by shingle order by n, class", "partition by shingle"
     like = f"{percent} * n <= 100 * lag(n) over ({in_order}) or {percent} * lead(n) over ({in_order}) <= 100 * n"
     shared = staged(of_shingle.withColumn("like", F.expr(like)).where("like")
-                    .withColumn("first", F.expr(f"min(class) over ({everywhere})"))
-                    .withColumn("last", F.expr(f"max(class) over ({everywhere})"))
-                    .where("first < last").drop("like", "last").distinct(), "near-shared")
+                    .withColumn("first", F.expr(f"max(struct(common, class)) over ({everywhere}).class"))
+                    .withColumn("least", F.expr(f"min(class) over ({everywhere})"))
+                    .withColumn("most", F.expr(f"max(class) over ({everywhere})"))
+                    .where("least < most").drop("like", "least", "most", "common").distinct(), "near-shared")
 
     # Families: each class is compared with the class that it most often meets as the first of a shingle.
+    # The first is the most common one, since near copies are closer to their origin than to each other.
     leaders = staged(shared.groupBy("class", "first").count().groupBy("class")
                      .agg(F.max_by("first", F.struct("count", "first")).alias("leader")), "near-candidates")
     wanted = staged(leaders.join(classes, "class").select(F.col("first_id").alias("doc_id")), "near-wanted")
