@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkrec.functions.text import tokenize
-from sparkrec.operators.common import broadcast_if_small
 
 CATEGORY_COLUMNS = ("type", "source", "rating_type")
 
@@ -38,7 +37,7 @@ def label_flags(catalog: DataFrame, labels: DataFrame) -> DataFrame:
     ``labels`` holds ``(dimension, label)`` rows, a short list (a top-n per
     dimension), so it is broadcast and matched by case-sensitive substring.
     """
-    lab = broadcast_if_small(labels.select("dimension", "label"))
+    lab = F.broadcast(labels.select("dimension", "label"))
     dims = [r for r in ("studio", "producer") if r in catalog.columns]
     text = F.coalesce(*[F.when(F.col("dimension") == d, F.col(d)) for d in dims])
     return (catalog.select("anime_id", *dims)

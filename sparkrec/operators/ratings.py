@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkrec import storage
-from sparkrec.operators.common import broadcast_if_small
 from sparkrec.sources.tables import rated
 
 def is_rated() -> Column:
@@ -104,13 +103,12 @@ def active_core(ratings: DataFrame, min_user: int = 300, min_item: int = 2500) -
     """Rated rows of users with more than ``min_user`` and titles with more
     than ``min_item`` rated rows, both counted before filtering, in one pass.
 
-    Two aggregates and two semi joins.  The key lists are broadcast when a
-    count shows they are small; otherwise the semi joins shuffle, and
-    adaptive execution splits the partition of a very active user.
+    Two aggregates and two semi joins.  Adaptive execution broadcasts key lists
+    that are small in bytes and splits the partition of a very active user.
     """
     r = rated(ratings)
-    users = broadcast_if_small(keys_by_activity(r, "user_id", above=min_user).select("user_id"))
-    items = broadcast_if_small(keys_by_activity(r, "anime_id", above=min_item).select("anime_id"))
+    users = keys_by_activity(r, "user_id", above=min_user)
+    items = keys_by_activity(r, "anime_id", above=min_item)
     return r.join(users, "user_id", "left_semi").join(items, "anime_id", "left_semi")
 
 
@@ -156,20 +154,19 @@ def impute_ratings(cells: DataFrame, method: str = "item_avg") -> DataFrame:
     (``user_avg``) or ``zero``.  Means are over cells.  The output is the full
     product by definition: one row per title and user of the cells.
     """
-    items = cells.groupBy("anime_id").agg(F.avg("rating").alias("item_mean"))
-    users = cells.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
-    # The product is the requested output.  The title side is bounded by the
-    # catalog, so it is broadcast (after a size check) and every user
-    # partition expands its own users locally.
-    grid = users.crossJoin(broadcast_if_small(items))
-    filled = grid.join(cells.select("anime_id", "user_id", "rating"), ["anime_id", "user_id"], "left")
-    fill = {"item_avg": F.col("item_mean"), "user_avg": F.col("user_mean"),
-            "zero": F.lit(0.0)}
+    fill = {"item_avg": F.col("item_mean"), "user_avg": F.col("user_mean"), "zero": F.lit(0.0)}
     if method not in fill:
         raise ValueError("method must be item_avg, user_avg or zero")
-    return filled.select("anime_id", "user_id",
-                         F.coalesce(F.col("rating"), fill[method]).cast("double").alias("value"),
-                         F.col("rating").isNull().alias("filled"))
+    cells = storage.checkpoint(cells.select("anime_id", "user_id", F.col("rating").cast("double").alias("value")))
+    items = cells.groupBy("anime_id").agg(F.avg("value").alias("item_mean"))
+    users = cells.groupBy("user_id").agg(F.avg("value").alias("user_mean"), F.collect_set("anime_id").alias("own"))
+    # Every user's missing titles are listed in place; only the titles' means are joined to them, so the product isn't shuffled.
+    titles = items.agg(F.collect_list("anime_id").alias("titles"))
+    missing = (users.crossJoin(F.broadcast(titles))
+               .select("user_id", "user_mean", F.explode(F.array_except("titles", "own")).alias("anime_id"))
+               .join(F.broadcast(items), "anime_id"))
+    return (cells.select("anime_id", "user_id", "value", F.lit(False).alias("filled"))
+            .unionByName(missing.select("anime_id", "user_id", fill[method].alias("value"), F.lit(True).alias("filled"))))
 
 
 def top_n_per_group(df: DataFrame, group: str | list[str], order: list[Column], n: int,

@@ -9,7 +9,11 @@ from sparkrec import storage
 from sparkrec.operators import features as fe
 from sparkrec.operators import profile as pf
 from sparkrec.operators import similarity as si
+from sparkrec.operators.catalog import most_popular
+from sparkrec.operators.ratings import mean_rating_cells
+from sparkrec.operators.unseen import unseen_by_content
 from sparkrec.plans.catalog_jobs import catalog_plan
+from sparkrec.sources.tables import read_ratings
 
 
 def category_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +58,23 @@ def similar_titles_genre(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("seed_id", "rank", "anime_id", "name", "type", "similarity"))
 
 
+def similar_titles_for_seeds(spark: SparkSession, data_dir: str, seeds: list[int] | None = None) -> DataFrame:
+    """The ten similar titles of the given seeds only, by default of the most popular titles."""
+    catalog = _catalog(spark, data_dir)
+    wanted = most_popular(catalog) if seeds is None else spark.createDataFrame([(s,) for s in seeds], "anime_id bigint")
+    sims = si.similar_titles(catalog, fe.content_features(catalog), k=10, seeds=wanted)
+    return (sims.join(catalog.select("anime_id", "name", "title_english", "type"), "anime_id")
+            .select("seed_id", "rank", "anime_id", "name", "title_english", "type", "similarity"))
+
+
+def content_recommend_users(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The unrated titles whose rating, predicted from the titles a user rated, is highest."""
+    catalog = _catalog(spark, data_dir)
+    cells = mean_rating_cells(read_ratings(spark, data_dir))
+    return (unseen_by_content(cells, fe.content_features(catalog), n).join(catalog.select("anime_id", "name"), "anime_id")
+            .select("user_id", "rank", "anime_id", "name", F.col("score").alias("prediction")))
+
+
 def similar_titles_advanced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten most similar titles by cosine over genre features plus top-label flags."""
     catalog = _catalog(spark, data_dir)

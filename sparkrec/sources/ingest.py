@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -73,23 +72,20 @@ def ingest_table(spark: SparkSession, data_dir: str, name: str, run_id: str) ->
     """Validate one raw table; publish its clean rows and quarantined rows.
 
     Returns one row of counts.  Ratings and titles are classified row by row
-    (persisted, so both outputs come from one scan).  Metadata and profiles
+    (written once, so both outputs come from one scan).  Metadata and profiles
     are deduplicated with ``dropDuplicates``, an aggregate that collapses
     copies on the map side, and null keys are filtered out without a shuffle.
     """
     raw = read_table(spark, data_dir, name)
     columns = raw.columns
     if name in ("anime_ratings", "anime"):
-        classified = classify(name, raw).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            clean = storage.publish(classified.where(F.col("outcome") == WRITTEN).select(*columns),
-                                    f"clean/{name}", run_id=run_id)
-            quarantine = storage.publish(
-                _quarantine_rows(classified.where(F.col("outcome") == QUARANTINED), name, columns),
-                f"quarantine/{name}", run_id=run_id)
-            read = classified.count()
-        finally:
-            classified.unpersist()
+        classified = storage.checkpoint(classify(name, raw))
+        clean = storage.publish(classified.where(F.col("outcome") == WRITTEN).select(*columns),
+                                f"clean/{name}", run_id=run_id)
+        quarantine = storage.publish(
+            _quarantine_rows(classified.where(F.col("outcome") == QUARANTINED), name, columns),
+            f"quarantine/{name}", run_id=run_id)
+        read = classified.count()
     else:
         key = KEYS[name]
         clean = storage.publish(raw.where(F.col(key).isNotNull()).dropDuplicates(),

@@ -76,10 +76,23 @@ def test_impute_fills_full_product(spark):
     assert zero[(1, 3)] == 0.0
 
 
-def test_distributed_svd_matches_gram_path(spark, monkeypatch):
-    rows = _random_cells(seed=3, items=40, users=60)
-    cells = _cells(spark, rows)
-    local = nb.svd_embeddings(cells, 5).toPandas().set_index("anime_id").sort_index()
-    monkeypatch.setattr(nb, "LOCAL_GRAM_TITLES", 0)
-    dist = nb.svd_embeddings(cells, 5).toPandas().set_index("anime_id").sort_index()
-    assert np.allclose(np.vstack(local.embedding.values), np.vstack(dist.embedding.values), atol=1e-6)
+def test_components_beyond_the_rank_are_zero(spark):
+    # Two users who agree on everything: the filled matrix has rank 1.
+    cells = _cells(spark, [(t, u, float(t)) for t in range(1, 6) for u in (1, 2)])
+    got = {r["anime_id"]: r["embedding"] for r in nb.svd_embeddings(cells, 10).collect()}
+    assert got.keys() == {1, 2, 3, 4, 5}
+    for t, own in got.items():
+        assert np.allclose(own, [t * np.sqrt(2), 0.0], atol=1e-6)
+
+
+def test_products_over_several_tiles(spark, monkeypatch):
+    rows = _random_cells(seed=4)
+    whole = nb.nearest_items(_cells(spark, rows), 10).toPandas()
+    cells = pd.DataFrame(rows, columns=["idx", "user_id", "e"])
+    cells["idx"] -= 100
+    monkeypatch.setattr(nb, "TILE", 7)
+    got = pd.concat(nb._products([cells]))
+    x = cells.pivot_table(index="idx", columns="user_id", values="e").fillna(0.0).to_numpy()
+    dense = np.zeros((len(x), len(x)))
+    dense[got["i"], got["j"]] = got["e"]
+    assert np.allclose(dense, np.triu(x @ x.T)) and len(whole) == 300
