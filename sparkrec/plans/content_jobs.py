@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from sparkrec import storage
 from sparkrec.operators import features as fe
+from sparkrec.operators import franchises as fr
 from sparkrec.operators import profile as pf
 from sparkrec.operators import similarity as si
 from sparkrec.operators.catalog import most_popular
 from sparkrec.operators.ratings import mean_rating_cells
 from sparkrec.operators.unseen import unseen_by_content
 from sparkrec.plans.catalog_jobs import catalog_plan
-from sparkrec.sources.tables import read_ratings
+from sparkrec.sources.tables import read_ratings, read_table
 
 
 def category_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +68,17 @@ def similar_titles_for_seeds(spark: SparkSession, data_dir: str, seeds: list[int
             .select("seed_id", "rank", "anime_id", "name", "title_english", "type", "similarity"))
 
 
+def similar_outside_franchise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten most similar titles from other franchises; publishes the franchise of every title."""
+    catalog = _catalog(spark, data_dir)
+    known = fr.franchises(fr.related_titles(read_table(spark, data_dir, "anime_meta")))
+    named = storage.publish(catalog.select("anime_id").join(known, "anime_id", "left")
+                            .select("anime_id", F.coalesce("franchise", "anime_id").alias("franchise")), "franchises")
+    sims = si.similar_titles(catalog, fe.content_features(catalog), k=10, groups=named.withColumnRenamed("franchise", "grp"))
+    return (sims.join(named, "anime_id").join(named.toDF("seed_id", "seed_franchise"), "seed_id")
+            .select("seed_id", "seed_franchise", "rank", "anime_id", "franchise", "similarity"))
+
+
 def content_recommend_users(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The unrated titles whose rating, predicted from the titles a user rated, is highest."""
     catalog = _catalog(spark, data_dir)
