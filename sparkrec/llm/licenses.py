@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 #: Phrases whose every place is counted, by label.
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
 
-#: Opening words of common notices, by label, each with the phrase in it that must be there word for word.
+#: Opening words of common notices, each with the phrase in it that must be there word for word.
+#: A label has several if its license is named in short as well as given in full.
 NOTICES = {
-    "apache-2.0": ("licensed under the apache license version 2 0", "apache license version 2 0"),
-    "bsd": ("redistribution and use in source and binary forms with or without modification are permitted", "redistribution and use in source and binary forms"),
-    "cc-by-nc-4.0": ("this work is licensed under cc by nc 4 0", "cc by nc 4 0"),
-    "cc-by-sa-4.0": ("this work is licensed under cc by sa 4 0", "cc by sa 4 0"),
-    "gpl-3.0": ("this work is licensed under the gnu general public license version 3", "gnu general public license version 3"),
-    "mit": ("permission is hereby granted free of charge to any person obtaining a copy of this software", "permission is hereby granted free of charge"),
-    "mpl-2.0": ("this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
+    "apache-2.0": [("licensed under the apache license version 2 0", "apache license version 2 0")],
+    "bsd": [("redistribution and use in source and binary forms with or without modification are permitted", "redistribution and use in source and binary forms"),
+            ("released under the bsd license", "bsd license")],
+    "cc-by-nc-4.0": [("this work is licensed under cc by nc 4 0", "cc by nc 4 0")],
+    "cc-by-sa-4.0": [("this work is licensed under cc by sa 4 0", "cc by sa 4 0")],
+    "gpl-3.0": [("this work is licensed under the gnu general public license version 3", "gnu general public license version 3")],
+    "mit": [("permission is hereby granted free of charge to any person obtaining a copy of this software", "permission is hereby granted free of charge"),
+            ("released under the mit license", "mit license")],
+    "mpl-2.0": [("this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0")],
 }
 
 #: Rarest words of a notice that must stand at their places before it is looked at.
@@ -34,8 +37,10 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(lower, _SEPARATORS), "")
 
 
-def _templates() -> dict[str, tuple[list[str], list[str]]]:
-    return {k: (v.split(), v.split()) for k, v in PHRASES.items()} | {k: (whole.split(), key.split()) for k, (whole, key) in NOTICES.items()}
+def _templates() -> list[tuple[str, list[str], list[str]]]:
+    """Label, all words and key phrase of every phrase and notice."""
+    return ([(label, phrase.split(), phrase.split()) for label, phrase in PHRASES.items()]
+            + [(label, whole.split(), key.split()) for label, notices in NOTICES.items() for whole, key in notices])
 
 
 def _strings(values: list[str]) -> Column:
@@ -44,7 +49,7 @@ def _strings(values: list[str]) -> Column:
 
 def document_frequencies(texts: DataFrame) -> dict[str, int]:
     """In how many of all texts (column ``words``) each licence word occurs."""
-    vocabulary = sorted({w for whole, _ in _templates().values() for w in whole})
+    vocabulary = sorted({w for _, whole, _ in _templates() for w in whole})
     found = texts.select(F.explode(F.array_intersect(_strings(vocabulary), "words")).alias("word")).groupBy("word").count()
     return dict.fromkeys(vocabulary, 0) | {row["word"]: row["count"] for row in found.collect()}
 
@@ -78,10 +83,10 @@ def license_scan(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), words(F.coalesce(F.col(text_col).cast("string"), F.lit(""))).alias("words"))
     frequency, templates = document_frequencies(texts), _templates()
-    anchors = sorted({w for _, key in templates.values() for w in sorted(set(key), key=lambda w: (frequency[w], w))[:ANCHORS]})
+    anchors = sorted({w for *_, key in templates for w in sorted(set(key), key=lambda w: (frequency[w], w))[:ANCHORS]})
     # Most texts have no such word; only for the others are places looked up.
     looked_up = F.filter(F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("at"))), lambda h: h["word"].isin(anchors))
     hits = texts.select("doc_id", "words", F.when(F.arrays_overlap("words", _strings(anchors)), looked_up).alias("hits"))
-    places = F.concat(*(_places(label, whole, key, frequency) for label, (whole, key) in templates.items()))
+    places = F.concat(*(_places(label, whole, key, frequency) for label, whole, key in templates))
     none = F.array().cast("array<struct<label:string,start:int,share:double>>")
     return hits.select("doc_id", F.size("words").cast("long").alias("n_words"), F.when(F.size("hits") > 0, places).otherwise(none).alias("places"))

@@ -100,6 +100,13 @@ def test_license_phrases_equal_plain_search(spark):
     assert "gpl-3.0" in {p.label for p in rows[5].places}
 
 
+def test_short_and_full_notices_share_a_label(spark):
+    texts = ["Some text. Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+             "Licensed under the BSD license", "gehen mit einer license"]
+    rows = {r.doc_id: {(p.label, p.start, p.share) for p in r.places} for r in licenses.license_scan(table(spark, texts)).collect()}
+    assert rows == {0: {("mit", 5, 1.0)}, 1: {("mit", 0, 1.0)}, 2: {("bsd", 3, 0.8)}, 3: set()}
+
+
 def test_passages_with_edits(spark):
     passage = "The quick brown fox jumps over the lazy dog while seven wizards watch the moon rise."
     edited = passage.replace("quick", "quack").replace("lazy ", "lazy  ")
