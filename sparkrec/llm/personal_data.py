@@ -4,6 +4,8 @@ Everything here is DataFrame functions.  Known entities are the seeds of a
 bootstrap: the word before a seed is a pattern, every identifier that follows
 a pattern is an instance, and the two are scored in turns.  Identifiers that
 no known form covers, but that follow a pattern of high confidence, are added.
+What follows a key such as ``password=`` is a secret by itself, however rare:
+it is always added, and is a seed wherever else it stands.
 """
 
 from __future__ import annotations
@@ -78,9 +80,11 @@ def confident_patterns(links: DataFrame) -> DataFrame:
 
     A pattern's confidence in a kind is the mean score of its distinct
     instances; an instance scores 1 for its own kind if it is a seed, else the
-    confidence of its best pattern.
+    confidence of its best pattern.  A secret is a seed after every pattern.
     """
-    links = staged(links.groupBy("pattern", "instance").agg(F.max("seed").alias("seed")), "personal-links")
+    secrets = links.where(F.col("seed") == SECRET).select("instance", F.col("seed").alias("secret")).distinct()
+    links = links.groupBy("pattern", "instance").agg(F.max("seed").alias("seed")).join(secrets, "instance", "left")
+    links = staged(links.select("pattern", "instance", F.coalesce("seed", "secret").alias("seed")), "personal-links")
     kinds = links.where("seed is not null").select("pattern", F.col("seed").alias("kind")).distinct()
     scored = links.join(kinds, "pattern").withColumn("score", F.when(F.col("seed") == F.col("kind"), 1.0).otherwise(0.0))
     for turn in range(ROUNDS):
@@ -97,8 +101,8 @@ def personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
     """One row per text: ``doc_id``, ``text_hash``, an array of spans for each of ``KINDS``, and ``added``.
 
     A span has ``start`` and ``end`` (code points, end exclusive) and
-    ``value``; the spans of ``added``, found through patterns, have ``kind`` in
-    place of the value.  Null and empty texts have none.  Texts are read once;
+    ``value``; the spans of ``added``, secrets and what patterns lead up to,
+    have ``kind`` in place of the value.  Null and empty texts have none.  Texts are read once;
     the bootstrap works on the identifiers alone.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
@@ -111,15 +115,16 @@ def personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
                    "personal-spans")
     some = found.where(F.size("leads") + sum(F.size(k) for k in KINDS) > 0)
     secret = F.when(F.col("pattern").rlike(SECRET_LEAD), SECRET)
+    secrets = F.transform(F.filter("leads", lambda s: s["pattern"].rlike(SECRET_LEAD)), lambda s: F.struct(s["start"], s["end"], F.lit(SECRET).alias("kind")))
     others = some.select("doc_id", "text_hash", F.inline("leads")).where("pattern <> ''").distinct()
     links = others.select("pattern", "instance", secret.alias("seed"))
     for kind in KINDS:
         links = links.unionByName(some.select(F.inline(f"{kind}_leads")).where("pattern <> ''").select("pattern", "instance", F.lit(kind).alias("seed")))
-    added = (others.join(confident_patterns(links), "pattern").groupBy("doc_id", "text_hash")
+    added = (others.where(secret.isNull()).join(confident_patterns(links), "pattern").groupBy("doc_id", "text_hash")
              .agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind"))).alias("added")))
-    rows, extra = found.select("doc_id", "text_hash", *KINDS), added.toDF("id", "hash", "added")
-    return (rows.join(extra, rows["doc_id"].eqNullSafe(extra["id"]) & (rows["text_hash"] == extra["hash"]), "left").drop("id", "hash")
-            .withColumn("added", F.coalesce("added", F.array().cast("array<struct<start:int,end:int,kind:string>>"))))
+    rows, extra = found.select("doc_id", "text_hash", *KINDS, secrets.alias("secrets")), added.toDF("id", "hash", "added")
+    return (rows.join(extra, rows["doc_id"].eqNullSafe(extra["id"]) & (rows["text_hash"] == extra["hash"]), "left")
+            .withColumn("added", F.array_sort(F.concat("secrets", F.coalesce("added", F.array().cast("array<struct<start:int,end:int,kind:string>>"))))).drop("id", "hash", "secrets"))
 
 
 def _tagged(kind: str) -> Column:

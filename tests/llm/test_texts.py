@@ -89,6 +89,13 @@ def test_leads_of_known_secrets_find_others(spark):
     assert clean[0] == "login password=<secret>" and clean[20] == texts[20] and clean[21] == "mail <email>"
 
 
+def test_secrets_need_no_support(spark):
+    """Values made up: one secret in many copies, and a lead that only other known secrets give away."""
+    texts = ["password=abcdefgh1"] * 20 + [f"token = {i}abcdefgh" for i in range(6)] + [f"login {i}abcdefgh" for i in range(6)] + ["login 9zyxwvuts", "part 9zyxwvuts"]
+    clean = {r.doc_id: r.text for r in personal_data.masked(table(spark, texts)).collect()}
+    assert [clean[i] for i in range(len(texts))] == ["password=<secret>"] * 20 + ["token = <secret>"] * 6 + ["login <secret>"] * 7 + ["part 9zyxwvuts"]
+
+
 def test_license_phrases_equal_plain_search(spark):
     texts = ["CC-BY cc by cc; BY", None, "", "by cc", "Öall rights reserved all RIGHTS reserved", "the GNU General Public License, version 3", "cc " * 20_000 + "by"]
     rows = {r.doc_id: r for r in licenses.license_scan(table(spark, texts)).collect()}
