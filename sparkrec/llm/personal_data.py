@@ -24,12 +24,14 @@ EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9][0-9\x20-]*+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-#: A string of letters and digits, 8 characters or more.
-IDENTIFIER = r"(?<![\p{L}0-9_])(?=[A-Za-z]{0,64}[0-9])[A-Za-z0-9]{8,}+(?![\p{L}_])"
+#: A string of 8 or more letters and digits, with single "_" and "-" between them.
+IDENTIFIER = r"(?<![\p{L}0-9_])(?<![A-Za-z0-9_]-)(?=[A-Za-z_-]{0,64}[0-9])[A-Za-z0-9](?:[_-]?+[A-Za-z0-9]){7,}+(?![\p{L}_])"
 #: The last word before an identifier, with the signs after it.
 LEAD = r"(\p{L}{1,32}[^\p{L}\p{N}\n]{1,6})$"
-#: Words for keys whose values are secrets.
-SECRET_LEAD = r"(?i)^(?:password|passwd|secret|token)\s*[=:]\s*[\"']?$"
+#: Words for keys whose values are secrets, with the sign after them.
+SECRET_KEY = r"(?<!\p{L})(?i:password|passwd|secret|token)[\"']?[^\S\n]*+[=:][^\S\n]*+"
+#: A key with its value: all up to the closing quote, or else up to white space or a quote. Without quotes a value has a digit, since prose has "secret:" too.
+SECRET_VALUE = SECRET_KEY + r"""(?:"(?:[^"\\\n]|\\.)++(?=")|'(?:[^'\\\n]|\\.)++(?=')|["']?+(?=[^\s"'0-9]*+[0-9])[^\s"']++)"""
 
 #: Instances that a pattern needs, confidence that it needs, and rounds of scoring.
 SUPPORT, CONFIDENCE, ROUNDS = 5, 0.6, 3
@@ -69,6 +71,15 @@ def known_forms(text: Column) -> dict[str, Column]:
             "phone": F.when(F.contains(text, F.lit("+")), phones).otherwise(none)}
 
 
+def secrets(text: Column) -> Column:
+    """Spans of the values after keys for secrets, without key and quotes."""
+    def value(s: Column) -> Column:
+        own = F.regexp_replace(s["value"], f"^{SECRET_KEY}[\"']?", "")
+        return F.struct((s["end"] - F.length(own)).alias("start"), s["end"].alias("end"), own.alias("value"))
+
+    return F.when(text.rlike(SECRET_KEY), F.transform(located(text, SECRET_VALUE), value)).otherwise(F.array().cast(_SPAN))
+
+
 def _leads(spans: Column) -> Column:
     before = lambda s: F.substring(F.col("text"), F.greatest(s["start"] - 39, F.lit(1)), F.least(s["start"], F.lit(40)))
     return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.xxhash64(s["value"]).alias("instance"),
@@ -108,23 +119,24 @@ def personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     texts = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
     spans = texts.select("*", F.xxhash64("text").alias("text_hash"), *(c.alias(k) for k, c in known_forms(F.col("text")).items()),
-                         F.when(F.col("text").rlike("[0-9]"), located(F.col("text"), IDENTIFIER)).otherwise(F.array().cast(_SPAN)).alias("others"))
-    known = F.concat(*KINDS)
-    free = F.filter("others", lambda o: ~F.exists(known, lambda k: (k["start"] < o["end"]) & (o["start"] < k["end"])))
-    found = staged(spans.withColumn("others", free).select("doc_id", "text_hash", *KINDS, *(_leads(F.col(k)).alias(f"{k}_leads") for k in KINDS), _leads(F.col("others")).alias("leads")),
+                         F.when(F.col("text").rlike("[0-9]"), located(F.col("text"), IDENTIFIER)).otherwise(F.array().cast(_SPAN)).alias("others"), secrets(F.col("text")).alias(SECRET))
+    # A secret that is wholly of a known form counts as that; one that only holds some is masked as a whole.
+    own = F.filter(SECRET, lambda o: ~F.exists(F.concat(*KINDS), lambda k: (k["start"] <= o["start"]) & (o["end"] <= k["end"])))
+    free = F.filter("others", lambda o: ~F.exists(F.concat(*KINDS, SECRET), lambda k: (k["start"] < o["end"]) & (o["start"] < k["end"])))
+    seeds = [*KINDS, SECRET]
+    found = staged(spans.withColumns({"others": free, SECRET: own}).select("doc_id", "text_hash", *KINDS, *(_leads(F.col(k)).alias(f"{k}_leads") for k in seeds), _leads(F.col("others")).alias("leads")),
                    "personal-spans")
-    some = found.where(F.size("leads") + sum(F.size(k) for k in KINDS) > 0)
-    secret = F.when(F.col("pattern").rlike(SECRET_LEAD), SECRET)
-    secrets = F.transform(F.filter("leads", lambda s: s["pattern"].rlike(SECRET_LEAD)), lambda s: F.struct(s["start"], s["end"], F.lit(SECRET).alias("kind")))
+    some = found.where(F.size("leads") + sum(F.size(f"{k}_leads") for k in seeds) > 0)
     others = some.select("doc_id", "text_hash", F.inline("leads")).where("pattern <> ''").distinct()
-    links = others.select("pattern", "instance", secret.alias("seed"))
-    for kind in KINDS:
+    links = others.select("pattern", "instance", F.lit(None).cast("string").alias("seed"))
+    for kind in seeds:
         links = links.unionByName(some.select(F.inline(f"{kind}_leads")).where("pattern <> ''").select("pattern", "instance", F.lit(kind).alias("seed")))
-    added = (others.where(secret.isNull()).join(confident_patterns(links), "pattern").groupBy("doc_id", "text_hash")
+    added = (others.join(confident_patterns(links), "pattern").groupBy("doc_id", "text_hash")
              .agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind"))).alias("added")))
-    rows, extra = found.select("doc_id", "text_hash", *KINDS, secrets.alias("secrets")), added.toDF("id", "hash", "added")
+    keyed = F.transform(f"{SECRET}_leads", lambda s: F.struct(s["start"], s["end"], F.lit(SECRET).alias("kind")))
+    rows, extra = found.select("doc_id", "text_hash", *KINDS, keyed.alias("keyed")), added.toDF("id", "hash", "added")
     return (rows.join(extra, rows["doc_id"].eqNullSafe(extra["id"]) & (rows["text_hash"] == extra["hash"]), "left")
-            .withColumn("added", F.array_sort(F.concat("secrets", F.coalesce("added", F.array().cast("array<struct<start:int,end:int,kind:string>>"))))).drop("id", "hash", "secrets"))
+            .withColumn("added", F.array_sort(F.concat("keyed", F.coalesce("added", F.array().cast("array<struct<start:int,end:int,kind:string>>"))))).drop("id", "hash", "keyed"))
 
 
 def _tagged(kind: str) -> Column:

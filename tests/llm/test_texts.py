@@ -96,6 +96,17 @@ def test_secrets_need_no_support(spark):
     assert [clean[i] for i in range(len(texts))] == ["password=<secret>"] * 20 + ["token = <secret>"] * 6 + ["login <secret>"] * 7 + ["part 9zyxwvuts"]
 
 
+def test_secrets_are_masked_whole(spark):
+    """Keys and passwords made up."""
+    texts = {'token = "ghp_16C7e42F292c69"!': 'token = "<secret>"!', "secret: sk_live_4eC39HqLy next": "secret: <secret> next", 'password = "Tr0ub4dor&3"': 'password = "<secret>"',
+             '{"password": "four plain \\" words", "a": 1}': '{"password": "<secret>", "a": 1}', "PASSWD='x' or": "PASSWD='<secret>' or", 'token="open1 end': 'token="<secret> end',
+             "password=a@b.cd&7 \U0001F600 token: é1": "password=<email> \U0001F600 token: <secret>", "the secret: be kind in 1984": "the secret: be kind in 1984", 'token = ""': 'token = ""',
+             "token=" + "a1" * 50_000: "token=<secret>", 'token="' + "a1" * 50_000 + '"': 'token="<secret>"', "mytoken=abc12345": "mytoken=abc12345"}
+    keys = [f"password=ab_{i}-cdefgh" for i in range(6)] + [f"login ab_{i}-cdefgh" for i in range(6)] + ["login xy-9_zwvuts"]
+    clean = {r.doc_id: r.text for r in personal_data.masked(table(spark, [*texts, *keys])).collect()}
+    assert [clean[i] for i in range(len(clean))] == [*texts.values(), *["password=<secret>"] * 6, *["login <secret>"] * 7]
+
+
 def test_license_phrases_equal_plain_search(spark):
     texts = ["CC-BY cc by cc; BY", None, "", "by cc", "Öall rights reserved all RIGHTS reserved", "the GNU General Public License, version 3", "cc " * 20_000 + "by"]
     rows = {r.doc_id: r for r in licenses.license_scan(table(spark, texts)).collect()}
