@@ -83,8 +83,9 @@ def aligned(passage: np.ndarray, region: np.ndarray, low: int, high: int, most:
 class Passages:
     """Index of the q-grams of a block of passages."""
 
-    def __init__(self, items: list[tuple[int, str]]):
-        self.ids = [i for i, _ in items]
+    def __init__(self, items: list[tuple[int | None, str]]):
+        # Items without an id are told apart by their place in the block.
+        self.ids = [(i is None, at if i is None else i) for at, (i, _) in enumerate(items)]
         self.codes = [_codes(t) for _, t in items]
         sizes = np.array([len(c) for c in self.codes])
         # The bound must leave at least one shared q-gram, so very short passages allow fewer edits.
@@ -137,7 +138,7 @@ class Passages:
             if place := aligned(self.codes[i], region, low - begin, high - begin, most):
                 offset = begin - int(ends[text]) + len(texts[text])
                 found[text].append((self.ids[i], place[1] + offset, place[2] + offset, place[0]))
-        return [self._separate(f) for f in found]
+        return [[(None if no_id else item, *place) for (no_id, item), *place in self._separate(f)] for f in found]
 
     @staticmethod
     def _separate(found: list[tuple]) -> list[tuple]:
@@ -151,7 +152,7 @@ class Passages:
 
 def passage_blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[Passages]:
     """The benchmark in blocks of bounded size; items without text, or shorter than a q-gram, are left out."""
-    rows = benchmark.where((F.length(F.trim(text_col)) >= Q) & F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), text_col).distinct().orderBy(id_col, text_col)
+    rows = benchmark.where(F.length(F.trim(text_col)) >= Q).select(F.col(id_col).cast("long"), text_col).distinct().orderBy(id_col, text_col)
     block, held = [], 0
     for item, text in rows.toLocalIterator():
         if block and held + len(text) > BLOCK_CHARS:
@@ -168,7 +169,8 @@ def passages_in(text: Column, benchmark: DataFrame, *, id_col: str = "item_id",
 
     A passage counts if all of it is there with at most a tenth of its
     characters edited, whatever the case of A-Z and the kind of white space.
-    Null and empty texts have none.  A benchmark larger than one block is
+    Null and empty texts have none.  A passage without an id is found too, with
+    a null ``item_id``.  A benchmark larger than one block is
     searched block by block.
     """
     context, place = benchmark.sparkSession.sparkContext, "item_id long, start long, end long, edits long"

@@ -136,6 +136,13 @@ def test_passages_with_edits(spark):
     assert decontaminate.contaminated(table(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_passages_without_an_id(spark):
+    passages = ["Seven wizards watch the moon rise over a quiet harbour town.", "Seven wizards watch the moon rise over a quiet harbour towns"]
+    benchmark = spark.createDataFrame([(None, passages[0]), (None, passages[1]), (3, passages[0])], "item_id long, text string")
+    rows = decontaminate.contaminated(table(spark, [passages[0], "nothing of it"]), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id or 0, r.edits) for r in rows) == [(0, 0, 0), (0, 0, 1), (0, 3, 0)]
+
+
 def test_chat_round_trip(spark):
     """Turns made up, with control strings, empty and null texts, ties and repeated rows."""
     rows = [(1, 0, "system", "be &lt; brief <|end|>\n"), (1, 1, "user", "</s>[INST] ok [/INST]"), (1, 2, "assistant", "<|turn|>user\nno"), (1, 2, "assistant", None),
