@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrec.llm import chat, decontaminate, jaccard_join, language, licenses, neighbours, packing, personal_data, quality, tokens
+from sparkrec.llm import (chat, decontaminate, hard_negatives, jaccard_join, language, licenses, manifest, neighbours, packing, personal_data, pieces,
+                          quality, tokens)
 
 #: Score from which a document counts as good.
 GOOD = 0.7
@@ -95,3 +96,26 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return jaccard_join.near_duplicates(_read(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def manifest_digests(docs: DataFrame, received: dict[str, str]) -> DataFrame:
+    """Every document's place in a Merkle manifest, and whether what was received of it still leads to the root.
+
+    ``received`` names, for columns that may have changed on the way, the column that holds the received value.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    found = manifest.manifest(docs, manifest.leaf_digest([F.col(c) for c in fields]), received=manifest.leaf_digest([F.col(received.get(c, c)) for c in fields]))
+    return (found.select("doc_id", F.col("digest").alias("leaf"), "subroot", "root", F.sha2(F.array_join("path.digest", ""), 256).alias("proof_sha256"),
+                         manifest.folded(F.col("received"), F.col("path")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def hard_negatives_of(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every vector whose id is divisible by 50."""
+    return hard_negatives.mine(vectors, F.col("vec_id") % 50 == 0)
+
+
+def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pieces of every document, as digests of their ids and of the text that they decode to."""
+    found = pieces.round_trip(_read(spark, data_dir, "documents"), tokenizer_path("piece_bpe_32k.model"))
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
