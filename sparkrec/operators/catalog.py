@@ -103,11 +103,6 @@ def title_lookup(catalog: DataFrame) -> DataFrame:
     return catalog.select("anime_id", "name", "title_english", "type", "image_url")
 
 
-def lookup_ids(lookup: DataFrame, ids: DataFrame, key: str = "anime_id") -> DataFrame:
-    """Fetch lookup rows for the ids in ``ids`` (a semi join)."""
-    return lookup.join(ids.select(key).distinct(), key, "left_semi")
-
-
 def top_n(df: DataFrame, n: int, order: list, rank_col: str = "rank") -> DataFrame:
     """Global top ``n`` rows in ``order``, numbered 1..n.
 

@@ -17,11 +17,6 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def filter_missing(df: DataFrame, column: str, keep_missing: bool = False) -> DataFrame:
-    """Rows where ``column`` is null (``keep_missing``) or is not null."""
-    return df.where(F.col(column).isNull() if keep_missing else F.col(column).isNotNull())
-
-
 def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Null count and share of every column of every table.
 

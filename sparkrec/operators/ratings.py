@@ -49,7 +49,7 @@ def restrict_to_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
 
 def without_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose ``key`` does not occur in ``keys`` (an anti join)."""
+    """Rows of ``df`` whose ``key`` does not occur in ``keys`` (an anti join); rows with a null key stay."""
     return df.join(keys.select(key).distinct(), key, "left_anti")
 
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkrec.operators import ratings as rt
-from sparkrec.sources.tables import read_ratings
+from sparkrec.sources.tables import rated, read_ratings
 
 
 def ratings_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +34,12 @@ def heavy_users(spark: SparkSession, data_dir: str, above: int = 50) -> DataFram
     return rt.keys_by_activity(read_ratings(spark, data_dir), "user_id", above=above)
 
 
+def light_user_ratings(spark: SparkSession, data_dir: str, above: int = 50) -> DataFrame:
+    """Rated rows of users with at most fifty of them, which always stay in the training part of a holdout."""
+    rows = rated(read_ratings(spark, data_dir)).select("user_id", "anime_id", "rating")
+    return rt.without_keys(rows, heavy_users(spark, data_dir, above), "user_id")
+
+
 def duplicate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """(user, title) pairs rated more than once."""
     return rt.duplicate_ratings(read_ratings(spark, data_dir))

@@ -38,6 +38,11 @@ HEAVY_USERS_SQL = f"""
 SELECT user_id, count(*) AS rated_rows FROM ({RATED}) GROUP BY user_id HAVING count(*) > 50
 """
 
+LIGHT_USER_RATINGS_SQL = f"""
+SELECT user_id, anime_id, rating FROM ({RATED})
+WHERE user_id IS NULL OR user_id NOT IN (SELECT user_id FROM ({RATED}) WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(*) > 50)
+"""
+
 DUPLICATE_RATINGS_SQL = f"""
 SELECT user_id, anime_id, count(*) AS rows, count(DISTINCT rating) AS distinct_ratings,
   min(rating) AS min_rating, max(rating) AS max_rating

@@ -96,3 +96,28 @@ def test_products_over_several_tiles(spark, monkeypatch):
     dense = np.zeros((len(x), len(x)))
     dense[got["i"], got["j"]] = got["e"]
     assert np.allclose(dense, np.triu(x @ x.T)) and len(whole) == 300
+
+
+@pytest.mark.parametrize("size,rank,together", [(90, 90, 16), (60, 4, 8), (5, 5, 64)])
+def test_largest_eigenvectors_equal_a_dense_solver(monkeypatch, size, rank, together):
+    monkeypatch.setattr(nb, "PASS_VECTORS", together)
+    half = np.random.default_rng(3).standard_normal((size, rank)) * np.geomspace(1, 50, rank)
+    matrix = half @ half.T
+    values, vectors = nb.largest_eigenvectors(lambda v: matrix @ v, size, min(6, size))
+    exact = np.linalg.eigvalsh(matrix)[::-1][:min(6, size)]
+    assert np.allclose(values, exact, atol=1e-8 * exact[0])
+    assert np.allclose(matrix @ vectors, vectors * values, atol=1e-8 * exact[0])
+
+
+def test_embeddings_over_several_tiles(spark, monkeypatch):
+    cells = _cells(spark, _random_cells(seed=5))
+    one = nb.svd_embeddings(cells, 6).orderBy("anime_id").toPandas()
+    monkeypatch.setattr(nb, "TILE", 8)
+    whole = nb.svd_embeddings(cells, 6).orderBy("anime_id").toPandas()
+    titles, gram, _ = nb.filled_gram(cells)
+    entries = gram.where("i <= j").toPandas()
+    dense = np.zeros((30, 30))
+    dense[entries["i"], entries["j"]] = dense[entries["j"], entries["i"]] = entries["e"]
+    x = np.random.default_rng(1).standard_normal((30, 4))
+    assert np.allclose(np.stack(whole["embedding"]), np.stack(one["embedding"]))
+    assert np.allclose(nb._times(nb._tiles(gram.where("i <= j")), x), dense @ x)
