@@ -12,6 +12,7 @@ is the one that the step-by-step merge ends with.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import ahocorasick
@@ -24,6 +25,7 @@ from sentencepiece import SentencePieceProcessor
 from sparkrec.llm.shingles import values
 
 SPACE = "▁"  # stands for a space inside pieces
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _NEVER = 1 << 40
 #: Words and pairs of tokens that a task remembers, at most, and the longest word among them.
 WORDS, PAIRS, WORD_CHARS = 1 << 18, 1 << 19, 64
@@ -64,7 +66,7 @@ class _Words(dict):
         self.encode = encode
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.encode(word), "<i4").tobytes()
+        ids = array("i", self.encode(word)).tobytes()
         if len(word) <= WORD_CHARS:
             if len(self) >= WORDS:
                 self.clear()
@@ -73,11 +75,17 @@ class _Words(dict):
 
 
 def _parts(pieces: list[str]) -> re.Pattern:
-    """Cuts a text into parts that can be encoded by themselves: no piece reaches from another character into a space, or over a line end."""
-    if any(SPACE in t.lstrip(SPACE) for t in pieces):
+    """Cuts a text into parts that can be encoded by themselves, since no piece reaches from one into the next.
+
+    That is so before a space, around line ends, and between a letter and a sign that never follows a letter within a piece.
+    """
+    pairs, held = {pair for t in pieces for pair in zip(t, t[1:])}, {c for t in pieces for c in t}
+    if any(b == SPACE != a for a, b in pairs):
         return re.compile(".+", re.DOTALL)
-    apart = "".join(c for c in "\n\t" if not any(c in t for t in pieces))
-    return re.compile(f"{SPACE}*[^{SPACE}{apart}]+|{SPACE}+|[{apart or SPACE}]")
+    joined = {b for a, b in pairs if re.match(f"[{LETTERS}]", a)}
+    signs = "".join(re.escape(c) for c in map(chr, range(33, 127)) if not c.isalnum() and c not in joined) or SPACE
+    apart = "".join(c for c in "\n\t" if c not in held) or SPACE
+    return re.compile(f"[{apart}]|(?!\\Z){SPACE}*+(?:[^{SPACE}{apart}{LETTERS}]++|[{LETTERS}]++(?![{signs}]))*+[{LETTERS}]*+")
 
 
 class Pieces:
