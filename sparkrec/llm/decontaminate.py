@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ EDITS = 0.1
 #: Characters of passages that are searched for at a time; this bounds what is sent to each task.
 BLOCK_CHARS = 4 << 20
 _TEXT_CHARS = 1 << 18
+#: Pairs of equal q-grams that are looked at together; repeated signs have very many.
+_PAIRS = 1 << 21
 _SLOTS = 1 << 22
 
 
@@ -110,21 +113,33 @@ class Passages:
         counts = last - first
         if not counts.sum():
             return found
-        posting = np.repeat(first - np.concatenate(([0], counts.cumsum()[:-1])), counts) + np.arange(counts.sum())
-        item, diagonal = self.item[posting], np.repeat(at, counts) - self.place[posting]
-        step = self.most[item] + 1
-        band = diagonal // step  # band b covers steps b and b + 1
-        keys = item * (1 << 40) + band + (1 << 39)
+        portions = np.searchsorted(counts.cumsum(), np.arange(_PAIRS, counts.sum() + _PAIRS, _PAIRS))
+
+        def pairs():
+            """Keys of item and band, and places in the item, of all equal q-grams, some at a time."""
+            for a, b in zip([0, *(portions[:-1] + 1)], [*(portions[:-1] + 1), len(at)], strict=True):
+                n = counts[a:b]
+                posting = np.repeat(first[a:b] - np.concatenate(([0], n.cumsum()[:-1])), n) + np.arange(n.sum())
+                item, place = self.item[posting], self.place[posting]
+                yield item * (1 << 40) + (np.repeat(at[a:b], n) - place) // (self.most[item] + 1) + (1 << 39), place  # band b covers steps b and b + 1
+
         # Only bands with enough hits need the exact count, in which a place of the passage counts once.
-        some, which, hits = np.unique(keys, return_inverse=True, return_counts=True)
-        both = np.zeros((2, len(some)), int)
-        after, before = np.searchsorted(some, some + 1), np.searchsorted(some, some - 1)
-        both[0] = hits + np.where(some[np.minimum(after, len(some) - 1)] == some + 1, hits[np.minimum(after, len(some) - 1)], 0)
-        both[1] = hits + np.where(some[before] == some - 1, hits[before], 0)
-        full = (both.max(0) >= self.least[some >> 40])[which]
-        keys, place = keys[full], self.place[posting[full]]
-        pairs = np.unique(np.stack((np.concatenate((keys, keys - 1)), np.concatenate((place, place)))), axis=1)
-        keys, shared = np.unique(pairs[0], return_counts=True)
+        some, hits = np.empty(0, int), np.empty(0, int)
+        for keys, _ in pairs():
+            new, n = np.unique(keys, return_counts=True)
+            some, which = np.unique(np.concatenate((some, new)), return_inverse=True)
+            hits = np.bincount(which, np.concatenate((hits, n))).astype(int)
+        after, before = np.minimum(np.searchsorted(some, some + 1), len(some) - 1), np.searchsorted(some, some - 1)
+        both = np.maximum(hits + np.where(some[after] == some + 1, hits[after], 0), hits + np.where(some[before] == some - 1, hits[before], 0))
+        full = some[both >= self.least[some >> 40]]
+        keys, width = np.unique(np.concatenate((full, full - 1))), int(self.place.max(initial=0)) + 1
+        exact = np.empty(0, int)  # bands, by their order, with the places hit in them
+        for own, place in pairs() if len(full) else ():
+            kept = full[np.minimum(np.searchsorted(full, own), len(full) - 1)] == own
+            own, place = own[kept], place[kept]
+            hit = np.unique(np.concatenate([np.searchsorted(keys, k) * width + place for k in (own, own - 1)]))
+            exact = np.union1d(exact, hit)
+        shared = np.bincount(exact // width, minlength=len(keys))
         items, bands = keys >> 40, (keys & ((1 << 40) - 1)) - (1 << 39)
         enough = shared >= self.least[items]
         ends = np.cumsum([len(t) for t in texts])
@@ -177,11 +192,12 @@ def passages_in(text: Column, benchmark: DataFrame, *, id_col: str = "item_id",
     kind = pa.list_(pa.struct([(c.split()[0], pa.int64()) for c in place.split(", ")]))
 
     def function(block: Passages):
-        shipped = context.broadcast(block)
+        shipped = context.broadcast(cloudpickle.dumps(block))  # by value, since executors need no copy of this package
 
         def run(batches):
+            passages = cloudpickle.loads(shipped.value)
             for batch in batches:
-                found = [f for texts in blocks((t or "" for t in values(batch)), _TEXT_CHARS) for f in shipped.value.search(texts)]
+                found = [f for texts in blocks((t or "" for t in values(batch)), _TEXT_CHARS) for f in passages.search(texts)]
                 yield pa.array([[dict(zip(("item_id", "start", "end", "edits"), p, strict=True)) for p in f] for f in found], kind)
 
         run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}

@@ -291,15 +291,15 @@ def without_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col
     kept = rows.where("linked").groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), *keys)).alias("kept"))
     copies = rows.where("linked").join(kept, "component_id").where(~F.struct(*keys).eqNullSafe(F.struct("kept.doc_id", "kept.text_hash"))).select(*keys)
 
+    # A row stays in one column until the end, so that its names can't clash with those above.
+    own = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), F.xxhash64(F.col(text_col).cast("string")).alias("hash"))
+
     def of(table: DataFrame, kind: str) -> DataFrame:
-        table = table.toDF("other_id", "other_hash")
-        same = F.col(id_col).cast("long").eqNullSafe(F.col("other_id")) & F.xxhash64(F.col(text_col).cast("string")).eqNullSafe(F.col("other_hash"))
-        return left.join(table, same, kind)
+        return left.join(table, F.col("id").eqNullSafe(F.col("doc_id")) & F.col("hash").eqNullSafe(F.col("text_hash")), kind)
 
-    left = docs
+    left = own
     left = of(copies, "left_anti")
     repeated = rows.where("times > 1").select(*keys)
-    if repeated.isEmpty():
-        return left
-    once = of(repeated, "left_semi").withColumn("text_hash", F.xxhash64(F.col(text_col).cast("string")))
-    return of(repeated, "left_anti").unionByName(once.dropDuplicates([id_col, "text_hash"]).drop("text_hash"))
+    if not repeated.isEmpty():
+        left = of(repeated, "left_anti").unionByName(of(repeated, "left_semi").dropDuplicates(["id", "hash"]))
+    return left.select("row.*")

@@ -24,6 +24,8 @@ DIMENSIONS = 1024
 SAMPLE = 2_000
 UNKNOWN = "und"
 _BLOCK_CHARS = 1 << 18
+#: Texts, and distinct n-grams, whose counts are held as a table at a time.
+_ROWS, _GRAMS = 512, 4096
 
 
 def letter_vectors(letters: np.ndarray) -> np.ndarray:
@@ -57,6 +59,8 @@ class Profiler:
 
     def profiles(self, texts: list[str]) -> np.ndarray:
         """Unit profile of each text; zero where a text has no letter."""
+        if len(texts) > _ROWS:
+            return np.concatenate([self.profiles(texts[a:a + _ROWS]) for a in range(0, len(texts), _ROWS)])
         found = np.zeros((len(texts), DIMENSIONS), np.float32)
         texts = [t.lower() for t in texts]
         codes = np.frombuffer(" ".join(["", *texts, ""]).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
@@ -71,18 +75,27 @@ class Profiler:
             return found
         grams, which = _distinct((at[:-2] * size + at[1:-1]) * size + at[2:])
         inside = owner[1:-1]  # a gram belongs to the text of its middle character
-        inside = np.where((symbols[at[1:-1]] == 32) & (symbols[at[:-2]] == 32), len(texts), inside)
-        counts = np.bincount(np.minimum(inside, len(texts)) * len(grams) + which, minlength=(len(texts) + 1) * len(grams))
-        counts = counts.reshape(-1, len(grams))[:len(texts)].astype(np.float32)
-        first, second, third = (self._vectors(symbols[x]) for x in (grams // size // size, grams // size % size, grams % size))
-        np.matmul(counts, (np.roll(first, 2, 1) * np.roll(second, 1, 1) * third).astype(np.float32), out=found)
+        # One around white space has letters on both sides, and these are of the same text.
+        inside = np.where((symbols[at[1:-1]] == 32) & ((symbols[at[:-2]] == 32) | (owner[2:] != owner[:-2])), len(texts), inside)
+        order = np.argsort(which, kind="stable") if len(grams) > _GRAMS else slice(None)
+        which, inside = which[order], inside[order]
+        for start in range(0, len(grams), _GRAMS):
+            some = grams[start:start + _GRAMS]
+            own = slice(*np.searchsorted(which, (start, start + len(some)))) if len(grams) > _GRAMS else slice(None)
+            counts = np.bincount(inside[own] * len(some) + which[own] - start, minlength=(len(texts) + 1) * len(some))
+            counts = counts.reshape(-1, len(some))[:len(texts)].astype(np.float32)
+            first, second, third = (self._vectors(symbols[x]) for x in (some // size // size, some // size % size, some % size))
+            found += counts @ (np.roll(first, 2, 1) * np.roll(second, 1, 1) * third).astype(np.float32)
         found[~np.array([any(map(str.isalpha, set(t))) for t in texts], bool)] = 0
         norms = np.linalg.norm(found, axis=1, keepdims=True)
         return found / np.where(norms > 0, norms, 1)
 
 
 def train(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE) -> dict[str, np.ndarray]:
-    """Prototype of every language in ``docs``, from about ``sample`` texts of each, chosen by a hash of the id."""
+    """Prototype of every language in ``docs``, from about ``sample`` texts of each, chosen by a hash of the id.
+
+    Rows without text or language are left out; repeated rows count each time.
+    """
     known = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     sizes = {row[0]: row[1] for row in known.groupBy(lang_col).count().collect()}
     if not sizes:

@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,18 +106,19 @@ def nearest(vectors: DataFrame, is_query: Column, *, id_col: str = "vec_id", vec
     sampled = indexed.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < int(min(1, SAMPLE / max(n, 1)) * (1 << 30))).orderBy("vec_id").toArrow()
     depth = max(0, math.floor(math.log2(max(1, min(n / LEAF, len(sampled) / 16)))))
     forest = Forest(_unit(_matrix(sampled["vector"])), trees if depth else 1, depth)
-    shipped = vectors.sparkSession.sparkContext.broadcast(forest)
+    shipped = vectors.sparkSession.sparkContext.broadcast(cloudpickle.dumps(forest))  # by value, since executors need no copy of this package
 
     def place(search: bool):
         def run(batches):
+            trees = cloudpickle.loads(shipped.value)
             for batch in batches:
                 if not len(batch):
                     continue
                 units = _unit(_matrix(batch.column(1)))
                 if search:
-                    cells = [shipped.value.opened(u, share) for u in units]
+                    cells = [trees.opened(u, share) for u in units]
                 else:
-                    cells = [list(enumerate(row)) for row in shipped.value.leaves(units).tolist()]
+                    cells = [list(enumerate(row)) for row in trees.leaves(units).tolist()]
                 row = np.repeat(np.arange(len(cells)), [len(c) for c in cells])
                 tree, leaf = np.array([c for own in cells for c in own]).T
                 for part in range(0, len(row), 50_000):

@@ -108,14 +108,16 @@ def train(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_co
     """Fits the trees on the documents that have a 0 or 1 in ``labels``, or on about ``sample`` of them, chosen by a hash of the id.
 
     An id labelled more than once counts as its lowest label.  Without any
-    usable label, the model scores every document 0.5.
+    usable label, the model scores every document 0.5.  Repeated rows count each
+    time; columns other than id, text and label are ignored.
     """
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     known = (labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("labelled")).agg(F.min(label_col).cast("double").alias("label"))
-             .join(docs.select(F.col(id_col).alias("labelled")).distinct(), "labelled", "left_semi"))
+             .join(docs.select(F.col("id").alias("labelled")).distinct(), "labelled", "left_semi"))
     share = min(1.0, sample / max(known.count(), 1))
     chosen = known.where(F.pmod(F.xxhash64("labelled"), F.lit(1 << 30)) < int(share * (1 << 30)))
     # ``sample`` bounds the broadcast side.
-    rows = (docs.join(F.broadcast(chosen), F.col(id_col) == F.col("labelled")).select("labelled", "label", _statistics_of(F.col(text_col)).alias("x"))
+    rows = (docs.join(F.broadcast(chosen), F.col("id") == F.col("labelled")).select("labelled", "label", _statistics_of(F.col("text")).alias("x"))
             .orderBy("labelled", "x").toArrow())
     x = rows["x"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, len(STATISTICS))
     return fit(x, rows["label"].to_numpy())

@@ -92,3 +92,36 @@ def test_language_on_held_out_texts(spark):
     assert np.mean([r.lang == r.p.lang for r in found]) > 0.97
     odd = spark.createDataFrame([(None,), ("",), ("12 !",)], "text string").select(language.language(F.col("text"), prototypes).alias("p")).collect()
     assert [tuple(r.p) for r in odd] == [("und", 0.0)] * 3
+
+
+def test_profiles_of_many_letters_need_little_memory():
+    """Short texts and a long one of random letters, which have nearly as many n-grams as characters."""
+    import tracemalloc
+    rng = np.random.default_rng(1)
+    texts = ["".join(map(chr, rng.integers(0x4E00, 0x9000, 25))) for _ in range(3_000)] + ["".join(map(chr, rng.integers(0x4E00, 0x9000, 300_000)))]
+    tracemalloc.start()
+    found = language.Profiler().profiles(texts)
+    assert tracemalloc.get_traced_memory()[1] < 1 << 30
+    tracemalloc.stop()
+    assert np.allclose(np.linalg.norm(found, axis=1), 1, atol=1e-4)
+    assert np.allclose(found[7], language.Profiler().profiles(texts[7:8])[0], atol=1e-5)
+
+
+def test_clashing_names(spark):
+    docs = spark.createDataFrame([(1, "one two three four five six"), (2, "one two three four five six"), (2, "one two three four five six"), (3, "else")], "doc_id long, text string")
+    docs = docs.withColumns({n: F.lit(7) for n in ("label", "labelled", "id", "row", "hash", "text_hash", "other_id", "other_hash", "x")})
+    kept = jaccard_join.without_near_duplicates(docs)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 3]
+    quality.train(docs, spark.createDataFrame([(1, 1, 3), (3, 0, 3)], "doc_id long, quality int, label int"))
+
+
+def test_indexes_travel_without_the_package():
+    """What is sent to tasks can be read where this package isn't installed."""
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+    from sparkrec.llm import decontaminate
+    for index in (neighbours.Forest(np.eye(4), 2, 1), decontaminate.Passages([(1, "a passage of some words")])):
+        code = "import sys; from pyspark import cloudpickle; cloudpickle.loads(sys.stdin.buffer.read()); assert 'sparkrec' not in sys.modules"
+        assert subprocess.run([sys.executable, "-c", code], input=cloudpickle.dumps(index), cwd="/", env={}).returncode == 0

@@ -158,3 +158,38 @@ def test_chat_round_trip(spark):
     assert windows.where("conv_id = 3").count() > 3
     assert windows.where("conv_id = 3").agg(F.max(F.octet_length("text"))).first()[0] < 4 * 1024
     assert chat.read_back(chat.windows(turns.limit(0))).count() == 0
+
+
+def test_codes_after_ordinary_words_stay(spark):
+    """Addresses, numbers and product codes made up: a word that stands before many addresses says nothing about codes after it."""
+    texts = [f"error u{i}@mail.com" for i in range(60)] + [f"error ab{i}-4711x9" for i in range(10)] + [f"eror 10.0.0.{i}" for i in range(20)] + ["eror 1234567812345678"]
+    texts += [f"call +49 30 12345{i:02d}" for i in range(30)] + [f"call {w} at noon" for w in "anna bert carl dora emil fritz gerd hans ida".split()] + ["call 20240115"]
+    clean = {r.doc_id: r.text for r in personal_data.masked(table(spark, texts)).collect()}
+    assert [clean[i] for i in range(60)] == ["error <email>"] * 60 and [clean[i] for i in range(60, 70)] == texts[60:70]
+    assert clean[90] == texts[90] and clean[len(texts) - 1] == "call 20240115"
+
+
+def test_numbers_after_a_telling_word_are_found(spark):
+    """Numbers made up: nearly all that follows "phone:" is a phone number, so one without "+" is taken for one too."""
+    texts = [f"phone: +49 30 12345{i:02d}" for i in range(20)] + ["phone: 030-1234599", "part 030-1234599x"]
+    clean = {r.doc_id: r.text for r in personal_data.masked(table(spark, texts)).collect()}
+    assert [clean[i] for i in range(len(texts))] == ["phone: <phone>"] * 21 + [texts[-1]]
+
+
+def test_masking_with_clashing_names(spark):
+    names = ["masked_id", "doc_id_", "spans", "row", "id", "text_hash", "kinds", "pattern"]
+    docs = table(spark, ["mail a@b.cd", None, "plain"]).withColumns({n: F.lit(n) for n in names})
+    rows = sorted(personal_data.masked(docs).collect(), key=lambda r: r.doc_id)
+    assert rows[0].asDict() == {"doc_id": 0, "text": "mail <email>", "start": "clash", **{n: n for n in names}}
+    assert [r.text for r in rows] == ["mail <email>", None, "plain"]
+
+
+def test_repeated_signs_need_little_memory():
+    """A passage and a text of dashes share almost every q-gram with each other, and so do their copies."""
+    import tracemalloc
+    index = decontaminate.Passages([(1, "-" * 200), (2, "Seven wizards watch the moon rise over a quiet harbour town.")])
+    tracemalloc.start()
+    found = index.search(["-" * 100_000, "seven wizards watch the moon rise over a quiet harbor town"])
+    assert tracemalloc.get_traced_memory()[1] < 1 << 30
+    tracemalloc.stop()
+    assert len(found[0]) > 400 and {f[0] for f in found[0]} == {1} and [f[0] for f in found[1]] == [2]
