@@ -105,9 +105,13 @@ def _leads(spans: Column) -> Column:
 
 def ordinary_followers(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     """``(pattern, ordinary)``: how many different ordinary words follow each of ``patterns`` in all texts (column ``text``)."""
-    pairs = F.arrays_zip(F.regexp_extract_all("text", F.lit(FOLLOWED), F.lit(1)).alias("lead"), F.regexp_extract_all("text", F.lit(FOLLOWED), F.lit(2)).alias("after"))
-    found = texts.select(F.inline(pairs).alias("lead", "after")).where(~F.col("after").rlike(INSTANCE)).select(F.lower("lead").alias("pattern"), F.xxhash64("after").alias("after"))
-    return found.join(patterns.select("pattern").distinct(), "pattern").groupBy("pattern").agg(F.count_distinct("after").alias("ordinary"))
+    # Half a hash each, so that a text's repeats go before anything is joined.
+    leads, after = (F.regexp_extract_all("text", F.lit(FOLLOWED), F.lit(group)) for group in (1, 2))
+    half = lambda text: F.xxhash64(text).bitwiseAND(0x7FFFFFFF)
+    pairs = F.zip_with(leads, after, lambda lead, own: F.when(~own.rlike(INSTANCE), F.shiftleft(half(F.lower(lead)), 32) + half(own)))
+    found = texts.select(F.explode(F.array_distinct(F.array_compact(pairs))).alias("pair")).withColumn("lead", F.shiftright("pair", 32))
+    wanted = patterns.select("pattern", half(F.col("pattern")).alias("lead")).distinct()
+    return found.join(wanted, "lead").groupBy("pattern").agg(F.count_distinct("pair").alias("ordinary"))
 
 
 def confident_patterns(links: DataFrame, texts: DataFrame) -> DataFrame:

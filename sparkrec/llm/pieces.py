@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -175,7 +176,8 @@ def decoded(ids: Column, model: bytes) -> Column:
     def run(batches):
         library = SentencePieceProcessor(model_proto=model)
         for batch in batches:
-            yield pa.array([library.decode(own or []) for own in values(batch)], pa.string())
+            ids, ends = batch.flatten().to_numpy(), np.cumsum(pc.fill_null(pc.list_value_length(batch), 0)).tolist()
+            yield pa.array([library.decode(ids[a:b].tolist()) for a, b in zip([0, *ends], ends)], pa.string())
     return _arrow_function(run, "string")(ids)
 
 
