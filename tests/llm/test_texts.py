@@ -193,3 +193,24 @@ def test_repeated_signs_need_little_memory():
     assert tracemalloc.get_traced_memory()[1] < 1 << 30
     tracemalloc.stop()
     assert len(found[0]) > 400 and {f[0] for f in found[0]} == {1} and [f[0] for f in found[1]] == [2]
+
+
+def test_chat_windows_keep_their_budget(spark):
+    """Turns made up: a system turn that leaves no room, one that fits, very many of them, and a turn over the budget."""
+    words = lambda n: "abc " * (n - 4)  # n tokens by the estimate
+    rows = [(1, 0, "system", words(1000))] + [(1, i, ("assistant", "user")[i % 2], words(500)) for i in range(1, 9)]
+    rows += [(2, 0, "system", words(200))] + [(2, i, ("assistant", "user")[i % 2], words(30 + 37 * i % 400)) for i in range(1, 60)]
+    rows += [(3, i, ("system", "user", "assistant")[i % 3], words(50)) for i in range(900)]
+    rows += [(4, 0, "system", "be brief"), (4, 1, "user", words(3000)), (4, 2, "assistant", "yes")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    found = chat.windows(turns).collect()
+    assert all(w.tokens <= 1024 for w in found if w.conv_id != 4)
+    assert sorted((w.window, w.new_turns, w.tokens > 1024) for w in found if w.conv_id == 4) == [(1, 1, False), (2, 1, True), (3, 1, False)]
+    second = [w for w in found if w.conv_id == 2]
+    assert len(second) > 10 and all(w.text.startswith("<|turn|>system\n") for w in second)
+    assert sum(len(w.text) for w in found if w.conv_id == 3) < 2 * 900 * 220
+    told = {r.conv_id: r for r in chat.read_back(chat.windows(turns)).collect()}
+    for conversation in (1, 2, 3, 4):
+        own = [r for r in rows if r[0] == conversation]
+        assert told[conversation].turns == "".join(f"{r}\n{x}\n" for _, _, r, x in own)
+        assert told[conversation].targets == "".join(x for _, _, r, x in own if r == "assistant")
