@@ -122,7 +122,17 @@ def test_short_and_full_notices_share_a_label(spark):
     texts = ["Some text. Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
              "Licensed under the BSD license", "gehen mit einer license"]
     rows = {r.doc_id: {(p.label, p.start, p.share) for p in r.places} for r in licenses.license_scan(table(spark, texts)).collect()}
-    assert rows == {0: {("mit", 5, 1.0)}, 1: {("mit", 0, 1.0)}, 2: {("bsd", 3, 0.8)}, 3: set()}
+    assert {i: {p[:2] for p in found} for i, found in rows.items()} == {0: {("mit", 5)}, 1: {("mit", 0)}, 2: {("bsd", 3)}, 3: set()}
+    assert rows[0] == {("mit", 5, 1.0)} and rows[2] == {("bsd", 3, 0.8)} and 0.7 < max(rows[1])[2] < 1
+
+
+def test_more_templates_are_more_rows(spark):
+    """Licenses made up for the test."""
+    own = spark.createDataFrame([(f"own-{i}", f"You may use this under the terms of license number{i} of the house", f"license number{i}") for i in range(300)], "label string, text string, key string")
+    texts = ["Use this under the terms of License Number7 of the house, or license number299.", "license number", None]
+    rows = {r.doc_id: {(p.label, p.start) for p in r.places} for r in licenses.license_scan(table(spark, texts), own).collect()}
+    assert rows == {0: {("own-7", 6), ("own-299", 12)}, 1: set(), 2: set()}
+    assert licenses.license_scan(table(spark, texts).limit(0)).count() == 0
 
 
 def test_passages_with_edits(spark):
