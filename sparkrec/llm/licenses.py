@@ -47,7 +47,8 @@ def words(text: Column) -> Column:
 
 def templates(spark: SparkSession) -> DataFrame:
     """The phrases and notices above as rows ``(label, text, key)``."""
-    return spark.createDataFrame([(label, phrase, phrase) for label, phrase in PHRASES.items()] + NOTICES, "label string, text string, key string")
+    rows = [(label, phrase, phrase) for label, phrase in PHRASES.items()] + NOTICES
+    return spark.range(1).select(F.inline(F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in zip(("label", "text", "key"), row, strict=True))) for row in rows))))
 
 
 def index_of(texts: DataFrame, known: DataFrame) -> DataFrame:
