@@ -15,15 +15,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sparkrec.llm.shingles import blocks, values
-
-#: Characters of the texts that are encoded together, and of the parts that longer texts are cut into.
-BATCH_CHARS, PART_CHARS = 1 << 18, 1 << 16
+#: UTF-8 bytes of the texts that are encoded together (a longer text stands alone), and characters of the parts that long texts are cut into.
+BATCH_BYTES, PART_CHARS = 1 << 18, 1 << 16
 
 #: The split of byte-level tokenizers into words, numbers, signs and white space.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -76,16 +75,23 @@ class Encoder:
             start = cut.start()
         yield text[start:]
 
-    def ids(self, text: str) -> np.ndarray:
-        if self.fast is None or _OTHER_ALPHABETS.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        parts = [self.fast.encode_to_numpy(part, allowed_special="all") for part in self._parts(text)]
-        return parts[0] if len(parts) == 1 else np.concatenate(parts)
+    def batch(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of every text; parts in other alphabets go to the tokenizer all at once."""
+        parts = [(at, part) for at, text in enumerate(texts) for part in (self._parts(text) if self.fast else (text,))]
+        others = [k for k, (_, part) in enumerate(parts) if self.fast is None or _OTHER_ALPHABETS.search(part)]
+        encoded = self.tokenizer.encode_batch([parts[k][1] for k in others], add_special_tokens=False)
+        slow = dict(zip(others, encoded, strict=True))
+        ids: list[list[np.ndarray]] = [[] for _ in texts]
+        for k, (at, part) in enumerate(parts):
+            ids[at].append(np.array(slow[k].ids, np.uint32) if k in slow else self.fast.encode_to_numpy(part, allowed_special="all"))
+        return [own[0] if len(own) == 1 else np.concatenate(own) for own in ids]
 
     def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
-        """Ids of every text of an Arrow column, read in batches balanced by size; null counts as empty."""
-        for block in blocks((t or "" for t in values(column)), BATCH_CHARS):
-            yield from map(self.ids, block)
+        """Ids of every text of an Arrow column, in batches balanced by bytes; null counts as empty."""
+        ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        cuts = [0, *(np.flatnonzero(np.diff(ends // BATCH_BYTES)) + 1).tolist(), len(column)]
+        for a, b in zip(cuts, cuts[1:]):
+            yield from self.batch([t or "" for t in column.slice(a, b - a).to_pylist()])
 
 
 def read_tokenizer(path: str) -> str:

@@ -16,7 +16,7 @@ TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json
 needs_tokenizer = pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR names no folder with byte_bpe_50k.json")
 
 TEXTS = ["", None, " ", "  two  spaces \n\n here ", "a <|endoftext|> b", "don't 's", "日本語 テスト １２", "word " * 30_000, "long" * 5_000,
-         "Ünï cödé 12 34", "a\u0085b   x", "same", "same"]
+         "Ünï cödé 12 34", "a\u0085b   x", "same", "same", "“word” 日本 — " * 12_000]
 
 
 def table(spark, texts):
