@@ -5,6 +5,10 @@ members' shingles.  A document is compared with a group only if it shares a
 shingle of its prefix with it and if its overlap with the union allows the
 threshold; members are then compared exactly.
 
+Groups are searched twice.  First those of documents that share most with the
+same common one, which is their only query.  What it links are families.  Then
+those of whole families, with the members of other families as queries.
+
 Copies (equal shingle sets) count as one class throughout, and classes that
 are already known to be connected are never compared again, so neither copies
 nor large families of near copies multiply the work.
@@ -30,7 +34,8 @@ COUNTERS = 1 << 22
 _PART = 1 << 14
 #: Members of a group, on average.
 GROUP_SIZE = 32
-
+#: Shingles of a group, on average, where long texts would make it larger.
+GROUP_SHINGLES = 1 << 16
 
 #: Keys that may be sent to all tasks; at 8 to 16 bytes each, these are a few megabytes. More of them are joined by a shuffle.
 SENT_KEYS = 500_000
@@ -165,6 +170,11 @@ def _similar(a: Column, b: Column, percent: int) -> Column:
     return 100 * shared >= percent * (F.size(a) + F.size(b) - shared)
 
 
+def _opens(query: str, union: str, percent: int) -> Column:
+    """Whether a group can hold a set similar to ``query``, by what the query shares with the group's union."""
+    return 100 * F.size(F.array_intersect(query, union)) >= percent * F.size(query)
+
+
 def _needed(n: Column, m: Column, percent: int) -> Column:
     """Shared shingles that sets of ``n`` and ``m`` need."""
     return F.ceil(percent * (n + m) / (100 + percent))
@@ -216,7 +226,7 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
                     .withColumn("most", F.expr(f"max(class) over ({everywhere})"))
                     .where("least < most").drop("like", "least", "most", "common").distinct(), "near-shared")
 
-    # Families: each class is compared with the class that it most often meets as the first of a shingle.
+    # The first groups: classes that most often meet the same class as the first of a shingle.
     # The first is the most common one, since near copies are closer to their origin than to each other.
     leaders = staged(shared.groupBy("class", "first").count().groupBy("class")
                      .agg(F.max_by("first", F.struct("count", "first")).alias("leader")), "near-candidates")
@@ -233,10 +243,15 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 
     promising = staged(leaders.where("leader <> class").join(outlines, "class")
                        .join(outlines.select(F.col("class").alias("leader"), F.col("outline").alias("other")), "leader")
-                       .where(_may_match(F.col("outline"), F.col("other"), percent)).select("class", "leader").distinct(), "near-promising")
-    to_leader = staged(promising.join(sets_of(promising, "class", "shingles"), "class").join(sets_of(promising, "leader", "leader_shingles"), "leader")
-                       .where(_similar(F.col("shingles"), F.col("leader_shingles"), percent))
-                       .select(F.col("class").alias("a"), F.col("leader").alias("b")), "near-leaders")
+                       .where(_may_match(F.col("outline"), F.col("other"), percent)).select("class", "leader", "outline.n").distinct(), "near-promising")
+    parts = promising.groupBy("leader").agg(F.ceil(F.greatest(F.count("*") / GROUP_SIZE, F.sum("n") / GROUP_SHINGLES)).alias("parts"))
+    led = (promising.join(parts, "leader").join(sets_of(promising, "class", "shingles"), "class")
+           .groupBy("leader", F.pmod(F.xxhash64("class"), "parts").alias("part")).agg(F.collect_list(F.struct("class", "shingles")).alias("members"))
+           .withColumn("union", F.array_distinct(F.flatten("members.shingles"))))
+    to_leader = staged(led.join(sets_of(promising, "leader", "leader_shingles"), "leader").where(_opens("leader_shingles", "union", percent))
+                       .select("leader", "leader_shingles", F.explode("members").alias("member"))
+                       .where(_similar(F.col("member.shingles"), F.col("leader_shingles"), percent))
+                       .select(F.col("member.class").alias("a"), F.col("leader").alias("b")), "near-leaders")
     families = components(to_leader).toDF("class", "family")
     member = staged(leaders.select("class").join(families, "class", "left")
                     .select("class", F.coalesce("family", "class").alias("family")), "near-members")
@@ -264,9 +279,8 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     groups = (sets_of(asked, "class", "shingles").join(asked, "class").groupBy(*group).agg(F.collect_list("shingles").alias("g_sets"))
               .withColumn("g_union", F.array_distinct(F.flatten("g_sets"))))
     pairs = queries.join(sets_of(queries, "class", "shingles"), "class")
-    opened = 100 * F.size(F.array_intersect("shingles", "g_union")) >= percent * F.size("shingles")
     found = F.exists("g_sets", lambda own: _similar(F.col("shingles"), own, percent))
-    crossing = pairs.join(groups, ["g_family", "g_part"]).where(opened & found).select(
+    crossing = pairs.join(groups, ["g_family", "g_part"]).where(_opens("shingles", "g_union", percent) & found).select(
         F.col("family").alias("a"), F.col("g_family").alias("b")).distinct()
     merged = components(staged(crossing, "near-crossing")).toDF("family", "merged")
 
