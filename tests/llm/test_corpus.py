@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from conftest import data_root
 from pyspark.sql import functions as F
 from sparkrec.llm import components, jaccard_join, language, neighbours, quality
 
@@ -69,6 +70,28 @@ def test_nearest_vectors_have_high_recall(spark):
     assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbour_search_costs_less_than_brute_force():
+    """Random vectors have no clusters, so they are the hardest case."""
+    x = np.random.default_rng(6).standard_normal((4000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    share = neighbours.nearest.__kwdefaults__["share"]
+    forest = neighbours.Forest(x, 4, 5)
+    assert all(sum(forest.shares[cell] for cell in forest.opened(q, share)) < 0.95 for q in x[::50])
+
+
+def test_neighbours_of_a_whole_table(spark):
+    table = spark.read.parquet(f"{data_root()}/sf0.1/embeddings.parquet")
+    rows = neighbours.nearest(table, F.col("vec_id") % 50 == 0).collect()
+    held = neighbours.usable(table, "vec_id", "embedding").orderBy("vec_id").toArrow()
+    ids, x = held["vec_id"].to_numpy(), neighbours._unit(neighbours._matrix(held["vector"]))
+    hits = 0
+    for q in np.flatnonzero(ids % 50 == 0):
+        near = x @ x[q]
+        near[q] = -2
+        hits += len(set(ids[np.lexsort((ids, -near))[:5]]) & {r.vec_id for r in rows if r.query_id == ids[q]})
+    assert hits >= 0.9 * len(rows)
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(1)
     good = [" ".join(words(rng, 40)).capitalize() + "." for _ in range(200)]
