@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkrec import storage
 from sparkrec.operators import catalog as cat
+from sparkrec.operators import title_sources as ts
 from sparkrec.sources.tables import read_table
 
 
@@ -46,3 +47,11 @@ def titles_without_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def most_popular_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten best titles by weighted rating within every genre."""
     return cat.most_popular_by_genre(catalog_plan(spark, data_dir), n=10)
+
+
+def merge_title_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles of both sources in one list, newer ones included; publishes the list and every disagreement with both values."""
+    merged = storage.checkpoint(ts.merge_titles(read_table(spark, data_dir, "anime"), read_table(spark, data_dir, "anime_meta")))
+    run = storage.new_run_id()
+    storage.publish(ts.disagreements(merged), "title_disagreements", run_id=run)
+    return storage.publish(merged.drop("anime", "anime_meta").withColumnRenamed("episodes_differs", "episodes_differ"), "merged_titles", run_id=run)

@@ -69,3 +69,20 @@ r AS (
   FROM g)
 SELECT genre, CAST(rank AS INTEGER) AS rank, anime_id, name, weighted_rating FROM r WHERE rank <= 10
 """
+
+_LABEL_SET = "list_sort(list_distinct(list_filter(list_transform(string_split({}, ','), lambda x: trim(x)), lambda x: x <> '')))"
+
+MERGE_TITLE_SOURCES_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT anime_id, name, type, genre, {_LABEL_SET.format('genre')} AS labels,
+    CASE WHEN regexp_full_match(episodes, '[0-9]+') THEN nullif(TRY_CAST(episodes AS BIGINT), 0) END AS episodes FROM anime),
+m AS (
+  SELECT DISTINCT anime_id, title AS name, type, genre, {_LABEL_SET.format('genre')} AS labels,
+    CASE WHEN episodes > 0 THEN episodes END AS episodes FROM anime_meta)
+SELECT coalesce(a.anime_id, m.anime_id) AS anime_id,
+  CASE WHEN m.anime_id IS NULL THEN 'anime' WHEN a.anime_id IS NULL THEN 'anime_meta' ELSE 'both' END AS found_in,
+  coalesce(a.name, m.name) AS name, coalesce(m.type, a.type) AS type, coalesce(a.episodes, m.episodes) AS episodes, coalesce(m.genre, a.genre) AS genre,
+  coalesce(a.name <> m.name, false) AS name_differs, coalesce(a.type <> m.type, false) AS type_differs,
+  coalesce(a.episodes <> m.episodes, false) AS episodes_differ, coalesce(a.labels <> m.labels, false) AS genre_differs
+FROM a FULL JOIN m ON a.anime_id = m.anime_id
+"""

@@ -50,3 +50,34 @@ picks AS (
     row_number() OVER (PARTITION BY user_id ORDER BY rating DESC, anime_id) AS rank FROM cells)
 SELECT user_id, CAST(rank AS INTEGER) AS rank, anime_id, score FROM picks WHERE rank <= 50
 """
+
+POPULAR_BY_AUDIENCE_SQL = f"""
+WITH cells AS ({CELLS}),
+members AS (
+  SELECT user_id, 'gender' AS dimension, gender AS value FROM user_meta WHERE gender IS NOT NULL
+  UNION
+  SELECT user_id, 'birth_decade', CAST(year(birth_date) // 10 * 10 AS VARCHAR) FROM user_meta WHERE birth_date <> DATE '1900-01-01'),
+votes AS (
+  SELECT dimension, value, anime_id, any_value(a.name) AS name, count(*) AS votes, avg(c.rating) AS avg_rating
+  FROM cells c JOIN members USING (user_id) JOIN (SELECT anime_id, name FROM anime) a USING (anime_id)
+  GROUP BY dimension, value, anime_id),
+overall AS (SELECT dimension, value, quantile_cont(votes, 0.8) AS m, avg(avg_rating) AS c FROM votes GROUP BY dimension, value),
+scored AS (SELECT *, (votes * avg_rating + m * c) / (votes + m) AS weighted_rating FROM votes JOIN overall USING (dimension, value)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY dimension, value ORDER BY round(weighted_rating, 9) DESC, anime_id) AS rank FROM scored)
+SELECT dimension, value, CAST(rank AS INTEGER) AS rank, anime_id, name, votes, avg_rating, weighted_rating FROM ranked WHERE rank <= 10
+"""
+
+# For related titles without quotes or brackets in their names.
+NEXT_IN_SERIES_SQL = f"""
+WITH cells AS ({CELLS}),
+links AS (
+  SELECT DISTINCT anime_id AS after_id, CAST(unnest(regexp_extract_all(
+    regexp_extract(related, '''Sequel'': \\[([^\\]]*)\\]', 1), '''id'': ([0-9]+), ''type'': ''anime''', 1)) AS BIGINT) AS anime_id
+  FROM anime_meta),
+found AS (
+  SELECT c.user_id, l.anime_id, l.after_id, c.rating AS after_rating,
+    row_number() OVER (PARTITION BY c.user_id, l.anime_id ORDER BY round(c.rating, 9) DESC, l.after_id) AS rn
+  FROM cells c JOIN links l ON c.anime_id = l.after_id)
+SELECT f.user_id, f.anime_id, a.name, f.after_id, f.after_rating
+FROM found f JOIN anime a USING (anime_id) ANTI JOIN cells c ON c.user_id = f.user_id AND c.anime_id = f.anime_id WHERE rn = 1
+"""

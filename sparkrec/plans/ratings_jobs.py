@@ -45,6 +45,11 @@ def duplicate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rt.duplicate_ratings(read_ratings(spark, data_dir))
 
 
+def rater_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each account moves the mean ratings of its titles, and how often it repeats ratings."""
+    return rt.rater_influence(read_ratings(spark, data_dir))
+
+
 def mean_rating_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """One mean rating per rated (title, user) pair."""
     return rt.mean_rating_cells(read_ratings(spark, data_dir))

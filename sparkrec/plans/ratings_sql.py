@@ -179,3 +179,13 @@ SELECT count(*) AS rated_rows, count(*) FILTER (WHERE NOT has) AS rows_without_p
   count(DISTINCT CASE WHEN has THEN anime_id END) AS titles_with_profile
 FROM j
 """
+
+RATER_INFLUENCE_SQL = """
+WITH rated AS (SELECT * FROM anime_ratings WHERE rating BETWEEN 1 AND 10),
+titles AS (SELECT anime_id, count(*) AS n, sum(rating) AS s FROM rated GROUP BY anime_id),
+pairs AS (SELECT user_id, anime_id, count(*) AS own_n, sum(rating) AS own_s FROM rated GROUP BY user_id, anime_id),
+moved AS (SELECT *, CASE WHEN n > own_n THEN round(abs(s / n - (s - own_s) / (n - own_n)), 9) END AS shift FROM pairs JOIN titles USING (anime_id))
+SELECT user_id, CAST(sum(own_n) AS BIGINT) AS rated_rows, CAST(sum(own_n) - count(*) AS BIGINT) AS repeated_rows,
+  count(shift) AS shared_titles, CAST(coalesce(sum(shift), 0) AS DOUBLE) AS total_shift
+FROM moved GROUP BY user_id
+"""
