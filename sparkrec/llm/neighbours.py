@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -14,10 +12,8 @@ from sparkrec.llm.staging import staged
 
 #: Vectors that the trees are fitted on, at most (about); all vectors are indexed.
 SAMPLE = 50_000
-#: Vectors of a leaf, on average, as long as the sample has enough for so deep a tree.
-LEAF = 125
-#: Trees of fewer levels rule out too little; tables that small are one leaf.
-LEVELS = 4
+#: Sampled vectors that a leaf needs to be placed well. Tables with fewer are one leaf.
+LEAF_SAMPLE = 16
 #: Vectors that one task compares at a time, of either side; fuller leaves are split.
 TASK_ROWS = 8192
 
@@ -90,7 +86,7 @@ def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 
 def nearest(vectors: DataFrame, is_query: Column, *, id_col: str = "vec_id", vector_col: str = "embedding", k: int = 5,
-            trees: int = 4, share: float = 0.9) -> DataFrame:
+            trees: int = 4, share: float = 0.9, levels: int = 6) -> DataFrame:
     """The ``k`` nearest vectors found for each vector that ``is_query`` (a condition on ``vec_id``) picks.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the cosine
@@ -102,13 +98,14 @@ def nearest(vectors: DataFrame, is_query: Column, *, id_col: str = "vec_id", vec
     ``share`` says how many that are, as a share of all vectors, counted once
     per tree, so below 1 it takes fewer comparisons than brute force.  It
     trades time for recall.  Vectors without any clusters, as in random data,
-    need a large one; for clustered vectors a few hundredths do.
+    need a large one; for clustered vectors a few hundredths do, with more
+    ``levels``.  Each level doubles the leaves of a tree.  Their number doesn't
+    grow with the table, so neither do the leaves that a query is sent to.
     """
     indexed = staged(usable(vectors, id_col, vector_col), "neighbours-vectors")
     n = indexed.count()
     sampled = indexed.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < int(min(1, SAMPLE / max(n, 1)) * (1 << 30))).orderBy("vec_id").toArrow()
-    depth = max(0, math.floor(math.log2(max(1, min(n / LEAF, len(sampled) / 16)))))
-    depth = depth if depth >= LEVELS else 0
+    depth = levels if len(sampled) >= LEAF_SAMPLE << levels else 0
     forest = Forest(_unit(_matrix(sampled["vector"])), trees if depth else 1, depth)
     shipped = vectors.sparkSession.sparkContext.broadcast(cloudpickle.dumps(forest))  # by value, since executors need no copy of this package
 

@@ -75,7 +75,7 @@ def test_neighbour_search_costs_less_than_brute_force():
     x = np.random.default_rng(6).standard_normal((4000, 64))
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     share = neighbours.nearest.__kwdefaults__["share"]
-    forest = neighbours.Forest(x, 4, 5)
+    forest = neighbours.Forest(x, 4, 6)
     assert all(sum(forest.shares[cell] for cell in forest.opened(q, share)) < 0.95 for q in x[::50])
 
 
