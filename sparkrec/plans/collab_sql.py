@@ -81,3 +81,33 @@ found AS (
 SELECT f.user_id, f.anime_id, a.name, f.after_id, f.after_rating
 FROM found f JOIN anime a USING (anime_id) ANTI JOIN cells c ON c.user_id = f.user_id AND c.anime_id = f.anime_id WHERE rn = 1
 """
+
+ITEM_CF_RECOMMEND_USERS_SQL = """
+WITH cells AS (
+  SELECT r.user_id, r.anime_id, avg(r.rating) AS rating
+  FROM anime_ratings r SEMI JOIN anime a ON a.anime_id = r.anime_id
+  WHERE r.rating BETWEEN 1 AND 10 GROUP BY ALL
+), titles AS (
+  SELECT anime_id, avg(rating) AS mean, min(rating) < max(rating) AS varied FROM cells GROUP BY anime_id
+), moved AS (
+  SELECT user_id, anime_id, rating - mean AS dev, varied FROM cells JOIN titles USING (anime_id)
+), spread AS (
+  SELECT anime_id, sqrt(sum(dev * dev)) AS length FROM moved WHERE varied GROUP BY anime_id
+), sims AS (
+  SELECT s.anime_id AS s, t.anime_id AS t, round(sum(s.dev * t.dev) / any_value(ls.length * lt.length), 9) AS sim
+  FROM moved s JOIN moved t USING (user_id)
+  JOIN spread ls ON ls.anime_id = s.anime_id JOIN spread lt ON lt.anime_id = t.anime_id
+  GROUP BY ALL
+), weighted AS (
+  SELECT m.user_id, x.t AS anime_id, sum(x.sim * m.dev) AS moved_by, sum(abs(x.sim)) AS weight
+  FROM moved m JOIN sims x ON x.s = m.anime_id GROUP BY ALL
+), predicted AS (
+  SELECT u.user_id, t.anime_id, t.mean + coalesce(CASE WHEN w.weight > 0 THEN w.moved_by / w.weight END, 0) AS prediction
+  FROM (SELECT DISTINCT user_id FROM cells) u CROSS JOIN titles t
+  ANTI JOIN cells c ON c.user_id = u.user_id AND c.anime_id = t.anime_id
+  LEFT JOIN weighted w ON w.user_id = u.user_id AND w.anime_id = t.anime_id
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(prediction, 9) DESC, anime_id)::INT AS rank FROM predicted
+)
+SELECT user_id, rank, anime_id, name, prediction FROM ranked JOIN anime USING (anime_id) WHERE rank <= 10
+"""

@@ -120,4 +120,4 @@ def test_embeddings_over_several_tiles(spark, monkeypatch):
     dense[entries["i"], entries["j"]] = dense[entries["j"], entries["i"]] = entries["e"]
     x = np.random.default_rng(1).standard_normal((30, 4))
     assert np.allclose(np.stack(whole["embedding"]), np.stack(one["embedding"]))
-    assert np.allclose(nb._times(nb._tiles(gram.where("i <= j")), x), dense @ x)
+    assert np.allclose(nb._times(nb.dense_tiles(gram.where("i <= j")), x), dense @ x)
