@@ -6,13 +6,11 @@ columns; the last returns the training sequences.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrec.llm import decontaminate, jaccard_join, packing, personal_data, quality, queries
-from sparkrec.storage import checkpoint_dir
+from sparkrec.llm.staging import delete_folder, new_folder, temporary_steps
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,10 +50,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to the documents of ``sf_dir``; each one's result is written and read again."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    folder = f"{checkpoint_dir(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
-    for k, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{k}")
-        docs = spark.read.parquet(f"{folder}/{k}")
+    """Applies all stages to the documents of ``sf_dir``.
+
+    Each one's result is written and read again.  Once it is written, the
+    result before it and the steps between are deleted; only the last stays.
+    """
+    docs, before = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
+    for name, stage in STAGES:
+        folder = new_folder(spark, f"corpus-{name.replace(' ', '-')}")
+        with temporary_steps(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        if before:
+            delete_folder(spark, before)
+        docs, before = spark.read.parquet(folder), folder
     return docs
