@@ -1,8 +1,12 @@
 """Ratings operators on small built rows with nulls, repeats and a hot user."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pandas as pd
 from pyspark.sql import functions as F
 
+from sparkrec import storage
 from sparkrec.operators import approx as ap
 from sparkrec.operators import ratings as rt
 from sparkrec.sources.ingest import classify_ratings, classify_titles
@@ -88,3 +92,24 @@ def test_ingest_counts_balance(spark, odd):
     assert rows["user_meta"]["rows_written"] == len(meta[meta.user_id.notna()].drop_duplicates())
     ratings = pq.read_table(f"{odd}/anime_ratings.parquet").to_pandas()
     assert rows["anime_ratings"]["rows_dropped"] == int((ratings.rating == -1).sum())
+
+
+def _stored(spark) -> int:
+    """Bytes in the checkpoint folder."""
+    return sum(p.stat().st_size for p in Path(urlparse(storage.checkpoint_dir(spark)).path).rglob("*") if p.is_file())
+
+
+def test_checkpoints_are_compact(spark):
+    rows = spark.range(200_000).select((F.col("id") % 500).alias("user_id"), (F.col("id") % 90).alias("anime_id"))
+    before = _stored(spark)
+    assert storage.checkpoint(rows).count() == 200_000
+    assert _stored(spark) - before < 8 * 200_000
+
+
+def test_iterative_core_stores_only_what_a_pass_leaves(spark):
+    few = spark.range(200_000).select(F.col("id").alias("user_id"), F.xxhash64("id").alias("anime_id"), F.lit(5).alias("rating"))
+    core = spark.range(400).select((-1 - F.col("id") % 20).alias("user_id"), (F.col("id") / 20).cast("bigint").alias("anime_id"), F.lit(5).alias("rating"))
+    before = _stored(spark)
+    got = rt.iterative_core(few.unionByName(core), min_user=15, min_item=15)
+    assert (got.count(), got.first()["passes"]) == (400, 1)
+    assert _stored(spark) - before < 200_000
