@@ -113,3 +113,10 @@ def test_iterative_core_stores_only_what_a_pass_leaves(spark):
     got = rt.iterative_core(few.unionByName(core), min_user=15, min_item=15)
     assert (got.count(), got.first()["passes"]) == (400, 1)
     assert _stored(spark) - before < 200_000
+
+
+def test_checkpoints_keep_their_real_size_over_many_joins(spark):
+    rows = storage.checkpoint(spark.range(100))
+    for _ in range(5):
+        rows = storage.checkpoint(rows.join(rows.select("id"), "id"))
+    assert len(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 7
