@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sparkrec import storage
 from sparkrec.operators import approx as ap
 from sparkrec.operators import ratings as rt
+from sparkrec.operators.splits import stratified_holdout
 from sparkrec.sources.ingest import classify_ratings, classify_titles
 
 SCHEMA = "user_id bigint, anime_id bigint, rating int"
@@ -120,3 +121,14 @@ def test_checkpoints_keep_their_real_size_over_many_joins(spark):
     for _ in range(5):
         rows = storage.checkpoint(rows.join(rows.select("id"), "id"))
     assert len(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 7
+
+
+def shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange hashpartitioning(")
+
+
+def test_steps_per_user_share_one_shuffle(spark):
+    df = spark.createDataFrame([(1, 1, 5), (1, 1, 8), (1, 2, -1), (2, 1, 4)], SCHEMA)
+    cells = rt.cells_by_user(df)
+    assert sorted(map(tuple, cells.collect())) == [(1, 1, 6.5), (2, 1, 4.0)]
+    assert shuffles(stratified_holdout(cells)) == 1
