@@ -79,3 +79,8 @@ def test_top_n_per_group_plan_limits_before_shuffle(spark):
     plan = ranked._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert ranked.groupBy("user_id").count().where("count <> 5").count() == 0
+
+
+def test_sample_rows_computes_its_input_once(spark):
+    sampled = sp.sample_rows(_rows(spark), 10)
+    assert "Range (" not in sampled._jdf.queryExecution().executedPlan().toString()
