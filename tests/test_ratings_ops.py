@@ -132,3 +132,4 @@ def test_steps_per_user_share_one_shuffle(spark):
     cells = rt.cells_by_user(df)
     assert sorted(map(tuple, cells.collect())) == [(1, 1, 6.5), (2, 1, 4.0)]
     assert shuffles(stratified_holdout(cells)) == 1
+    assert shuffles(rt.rater_influence(df)) == 2  # one by user, one for the sums of the titles
