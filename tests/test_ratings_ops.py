@@ -123,6 +123,22 @@ def test_checkpoints_keep_their_real_size_over_many_joins(spark):
     assert len(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 7
 
 
+def test_rows_of_one_key_are_joined_in_pieces(spark):
+    rows = spark.range(20_000).select(F.lit(1).cast("bigint").alias("user_id"), F.col("id").alias("anime_id"), F.lit(5).alias("rating"))
+    keys = spark.createDataFrame([(1,)], "user_id bigint")
+    before = {key: spark.conf.get(key) for key in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        kept = rt.active_core(rows.unionByName(rows), min_user=1, min_item=1)
+        joined = rt.join_in_pieces(rows, keys, "user_id", "left_semi").groupBy(F.spark_partition_id()).count().collect()
+        assert kept.count() == 40_000 and rt.without_keys(rows, keys, "user_id").isEmpty()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sum(r["count"] for r in joined) == 20_000 and max(r["count"] for r in joined) < 10_000
+
+
 def shuffles(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange hashpartitioning(")
 
