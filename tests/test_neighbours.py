@@ -121,3 +121,19 @@ def test_embeddings_over_several_tiles(spark, monkeypatch):
     x = np.random.default_rng(1).standard_normal((30, 4))
     assert np.allclose(np.stack(whole["embedding"]), np.stack(one["embedding"]))
     assert np.allclose(nb._times(nb.dense_tiles(gram.where("i <= j")), x), dense @ x)
+
+
+def test_a_task_takes_few_cells(spark, monkeypatch):
+    for name, value in (("TILE", 5), ("CELLS_AT_MOST", 60)):
+        monkeypatch.setattr(nb, name, value)
+    cells = pd.DataFrame(_random_cells(seed=6, items=40, users=60), columns=["idx", "user_id", "e"])
+    cells["idx"] -= 100
+    products = nb.title_products(spark.createDataFrame(cells, "idx int, user_id bigint, e double"), 40)
+    x = cells.pivot_table(index="idx", columns="user_id", values="e").fillna(0.0).to_numpy()
+    dense, got = np.zeros((40, 40)), products.toPandas()
+    dense[got["i"], got["j"]] = got["e"]
+    assert np.allclose(dense, np.triu(x @ x.T))
+    # In place of products, the number of cells that a task holds: each cell meets those of all four groups of titles.
+    monkeypatch.setattr(nb, "_products", lambda batches, across: [pd.DataFrame({"i": [k], "j": [len(b)], "e": [1.0]}) for k, b in enumerate(batches)])
+    held = nb.title_products(spark.createDataFrame(cells, "idx int, user_id bigint, e double"), 40).toPandas()
+    assert (held["j"] * held["e"]).sum() == 4 * len(cells) and held["j"].max() < 2 * 60
